@@ -2,12 +2,14 @@
 
 Jobs that cut lineage or keep streaming state need a folder every executor
 can reach.  They take it from the session's ``spark.checkpoint.dir`` (or the
-checkpoint directory set on the SparkContext); the library never falls back
-to a machine-local temporary folder.
+checkpoint directory set on the SparkContext).  Only a session with a local
+master, where driver and executors share one machine, gets a fresh local
+folder when none is set; on a cluster an unset folder is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +20,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skyrank-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir (or call "

@@ -38,3 +38,21 @@ def airlines(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_schemas(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "route_schemas")
+
+
+# Layout of the route_lines table, needed up front to read its files as a stream.
+ROUTE_LINES_DDL = (
+    "record_id bigint, feed_file string, line_no int, event_time timestamp, "
+    "airline_code string, airline_id string, source_airport string, source_airport_id string, "
+    "destination_airport string, destination_airport_id string, codeshare string, "
+    "stops string, equipment string"
+)
+
+
+def route_lines_stream(spark: SparkSession, path: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of route_lines arriving under ``path``, read as a stream."""
+    reader = spark.readStream.schema(ROUTE_LINES_DDL)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
