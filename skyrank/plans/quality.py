@@ -26,8 +26,11 @@ def redelivered_lines(raw: DataFrame) -> DataFrame:
 
 
 def row_index(raw: DataFrame) -> DataFrame:
-    """record_id and a gap-free 0..n-1 number in ascending record_id (arrival order)."""
-    return with_row_index(raw.select("record_id"), "record_id")
+    """record_id and a gap-free 0..n-1 number in ascending record_id (arrival order).
+
+    ``raw`` is expected to be the route_lines scan, whose splits are stable.
+    """
+    return with_row_index(raw.select("record_id"), "record_id", input_is_scan=True)
 
 
 def late_route_rows(raw: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
