@@ -4,6 +4,7 @@ from skyrank.functions.fields import (
     codeshare_flag,
     equipment_list,
     equipment_pieces,
+    is_missing,
     normalize_code,
     null_marker,
     optional_int,
@@ -22,6 +23,7 @@ __all__ = [
     "equipment_list",
     "equipment_pieces",
     "first_failure",
+    "is_missing",
     "is_valid",
     "normalize_code",
     "null_marker",

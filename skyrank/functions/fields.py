@@ -31,6 +31,16 @@ def null_marker(c: Column | str) -> Column:
     return F.when(c == F.lit(NULL_TEXT), F.lit(None).cast("string")).otherwise(c)
 
 
+def is_missing(c: Column | str) -> Column:
+    """True when the field is null or holds ``\\N``; never null.
+
+    Written as a plain disjunction so that its negation reaches the Parquet
+    scan as ``IsNotNull`` and ``Not(EqualTo)`` filters.
+    """
+    c = _col(c)
+    return c.isNull() | (c == F.lit(NULL_TEXT))
+
+
 def strict_int(c: Column | str) -> Column:
     """Text that is a whole int (optional minus, digits, in int range), else null.
 

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyrank.functions.fields import null_marker, strict_int
+from skyrank.functions.fields import is_missing, strict_int
 
 # The required fields, in the order in which a failure is reported.
 REQUIRED_FIELDS = ("airline_code", "source_airport", "destination_airport", "stops")
@@ -32,10 +32,10 @@ def failure_checks(
 ) -> list[tuple[str, Column]]:
     """(field name, "this field fails") pairs, in reporting order, for raw text columns."""
     return [
-        ("airline_code", null_marker(airline_code).isNull()),
-        ("source_airport", null_marker(source_airport).isNull()),
-        ("destination_airport", null_marker(destination_airport).isNull()),
-        ("stops", strict_int(null_marker(stops)).isNull()),
+        ("airline_code", is_missing(airline_code)),
+        ("source_airport", is_missing(source_airport)),
+        ("destination_airport", is_missing(destination_airport)),
+        ("stops", is_missing(stops) | strict_int(stops).isNull()),
     ]
 
 

@@ -16,7 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_WIDTH = 1 << 16
+DEFAULT_BUCKET_WIDTH = 1 << 20
+
+
+def _bucket_of(col: str, width: int) -> F.Column:
+    # Exact integer division; buckets are contiguous, ordered ranges of the key.
+    return F.expr(f"`{col}` div {int(width)}").cast("bigint")
 
 
 def with_event_time_front(
@@ -33,7 +38,7 @@ def with_event_time_front(
     """
     if bucket_width <= 0:
         raise ValueError("bucket_width must be positive")
-    rows = df.withColumn("_bucket", F.floor(F.col(seq) / F.lit(bucket_width)).cast("bigint"))
+    rows = df.withColumn("_bucket", _bucket_of(seq, bucket_width))
     bucket_max = rows.groupBy("_bucket").agg(F.max(ts).alias("_bucket_max"))
     before = bucket_max.select(
         "_bucket",

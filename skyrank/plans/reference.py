@@ -26,7 +26,7 @@ def airport_codes(airports_df: DataFrame) -> DataFrame:
     by_icao = airports_df.filter(F.col("icao").isNotNull()).select(
         F.col("icao").alias("code"), "airport_id", "country"
     )
-    return by_iata.unionByName(by_icao).dropDuplicates(["code", "airport_id"])
+    return by_iata.unionByName(by_icao).distinct()
 
 
 def top_source_countries(raw: DataFrame, airports_df: DataFrame, n: int = 10) -> DataFrame:

@@ -83,3 +83,24 @@ def test_frequent_items_error_bound(spark):
         est = estimates.get(code, 0)
         assert true - bound <= est <= true
     assert estimates["HOT"] >= 3000 - bound
+
+
+def test_join_reference_both_strategies_agree(spark):
+    from skyrank.operators.joins import join_reference
+
+    rng = random.Random(5)
+    large = spark.createDataFrame(
+        [(i, "HUB" if i % 3 == 0 else f"C{rng.randint(0, 30)}") for i in range(900)],
+        "id bigint, code string",
+    )
+    ref = spark.createDataFrame(
+        [(f"C{i}", i) for i in range(0, 31, 2)] + [("HUB", 100), ("HUB", 101)],
+        "code string, airport int",
+    )
+    broadcast = join_reference(large, ref, "code", spread_by=["id"])
+    salted = join_reference(large, ref, "code", spread_by=["id"], max_broadcast_rows=0,
+                            salt_buckets=7)
+    plain = large.join(ref, "code")
+    expected = sorted(tuple(r) for r in plain.collect())
+    assert sorted(tuple(r) for r in broadcast.select(*plain.columns).collect()) == expected
+    assert sorted(tuple(r) for r in salted.select(*plain.columns).collect()) == expected

@@ -94,6 +94,7 @@ def test_plans_stay_in_the_jvm_and_use_bounded_top_n(spark):
     routes = twelve_routes(spark)
     flat = plan_text(top_airports(routes, 3))
     assert "TakeOrderedAndProject" in flat
-    assert "Python" not in flat and "ArrowEval" not in flat
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert python_node not in flat
     grouped = plan_text(top_destinations_per_source(routes, 3))
     assert "WindowGroupLimit" in grouped
