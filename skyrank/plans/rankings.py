@@ -20,10 +20,24 @@ from pyspark.sql import functions as F
 
 from skyrank.operators.ranking import count_by, top_n, top_n_per_group
 from skyrank.operators.sketches import frequent_items
-from skyrank.plans.routes import ROUTE_LINES, VALID_ROUTES_SQL, RawLayout, valid_routes
+from skyrank.plans.routes import (
+    ROUTE_LINES,
+    VALID_ROUTES_SQL,
+    KeySpec,
+    RawLayout,
+    valid_keyed,
+    valid_routes,
+)
 from skyrank.sources.tables import route_lines
 
 
+def top_by(raw: DataFrame, keys: KeySpec, n: int = 10,
+           layout: RawLayout = ROUTE_LINES) -> DataFrame:
+    """The ``n`` values of any key (see ``key_columns``) with the most valid records."""
+    routes = valid_keyed(raw, keys, layout=layout)
+    return top_n(count_by(routes, *keys), list(keys), n)
+
+
 def count_by_source_airport(raw: DataFrame, layout: RawLayout = ROUTE_LINES) -> DataFrame:
     """Valid records per normalised source airport code, for every code."""
     routes = valid_routes(raw, "source_code", layout=layout)

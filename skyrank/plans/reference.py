@@ -29,13 +29,18 @@ def airport_codes(airports_df: DataFrame) -> DataFrame:
     return by_iata.unionByName(by_icao).distinct()
 
 
-def top_source_countries(raw: DataFrame, airports_df: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` countries whose airports are the source of the most valid records.
+def top_countries(raw: DataFrame, airports_df: DataFrame, n: int = 10,
+                  end: str = "source") -> DataFrame:
+    """The ``n`` countries whose airports are the ``end`` (source or destination)
+    of the most valid records.
 
-    A record counts once for each airport its source code matches; records
-    matching none are left out.
+    A record counts once for each airport its code matches; records matching
+    none are left out.
     """
-    per_code = count_by(valid_routes(raw, "source_code"), F.col("source_code").alias("code"))
+    if end not in ("source", "destination"):
+        raise ValueError("end must be 'source' or 'destination'")
+    code = f"{end}_code"
+    per_code = count_by(valid_routes(raw, code), F.col(code).alias("code"))
     per_country = (
         per_code.join(airport_codes(airports_df), "code")
         .groupBy("country")
@@ -44,6 +49,16 @@ def top_source_countries(raw: DataFrame, airports_df: DataFrame, n: int = 10) ->
     return top_n(per_country, "country", n)
 
 
+def top_source_countries(raw: DataFrame, airports_df: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` countries whose airports are the source of the most valid records."""
+    return top_countries(raw, airports_df, n, "source")
+
+
+def top_destination_countries(raw: DataFrame, airports_df: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` countries whose airports are the destination of the most valid records."""
+    return top_countries(raw, airports_df, n, "destination")
+
+
 def top_airlines_by_id(raw: DataFrame, airlines_df: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` airline ids with the most valid records, named from the airline table."""
     routes = valid_routes(raw, "airline_id").filter(F.col("airline_id").isNotNull())
@@ -116,6 +131,10 @@ def run_top_source_countries(spark: SparkSession, folder: str) -> DataFrame:
     return top_source_countries(route_lines(spark, folder), airports(spark, folder))
 
 
+def run_top_destination_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return top_destination_countries(route_lines(spark, folder), airports(spark, folder))
+
+
 def run_top_airlines_by_id(spark: SparkSession, folder: str) -> DataFrame:
     return top_airlines_by_id(route_lines(spark, folder), airlines(spark, folder))
 
@@ -150,6 +169,14 @@ SELECT country, "count", place FROM (
 ) WHERE place <= 10
 """
 
+TOP_DESTINATION_COUNTRIES_SQL = VALID_ROUTES_SQL + _AIRPORT_CODES_SQL + """
+SELECT country, "count", place FROM (
+  SELECT c.country, count(*) AS "count",
+    CAST(row_number() OVER (ORDER BY count(*) DESC, c.country) AS INTEGER) AS place
+  FROM valid v JOIN codes c ON v.n_destination_code = c.code GROUP BY c.country
+) WHERE place <= 10
+"""
+
 TOP_AIRLINES_BY_ID_SQL = VALID_ROUTES_SQL + """
 SELECT t.airlineId, a.name, t."count", t.place FROM (
   SELECT n_airline_id AS airlineId, count(*) AS "count",

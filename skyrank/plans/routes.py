@@ -120,6 +120,32 @@ def valid_routes(
     )
 
 
+KeySpec = dict  # output name -> normalised column name, or function of the column dict
+
+
+def key_columns(keys: KeySpec, layout: RawLayout = ROUTE_LINES) -> list[Column]:
+    """Ranking keys as columns over a raw route.
+
+    ``keys`` maps each output name to the name of a normalised column
+    (``route_columns``) or to a function that takes the dict of normalised
+    columns and returns a column, so any key derived from a route can be
+    ranked, e.g. ``{"route": lambda c: F.concat_ws("-", c["source_code"],
+    c["destination_code"])}``.
+    """
+    exprs = route_columns(layout)
+    out = []
+    for name, spec in keys.items():
+        column = exprs[spec] if isinstance(spec, str) else spec(exprs)
+        out.append(column.alias(name))
+    return out
+
+
+def valid_keyed(raw: DataFrame, keys: KeySpec, keep: tuple[str, ...] = (),
+                layout: RawLayout = ROUTE_LINES) -> DataFrame:
+    """Valid records as ``keep`` columns plus the ranking keys of ``keys``."""
+    return raw.filter(is_valid(layout.checks())).select(*keep, *key_columns(keys, layout))
+
+
 def nested_route_columns(layout: RawLayout) -> list[Column]:
     """The nested route record: airline and airports as (id, code), flag, stops, equipment."""
     c = route_columns(layout)

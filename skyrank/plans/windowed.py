@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skyrank.operators.ranking import count_by, top_n_per_group
 from skyrank.operators.sketches import approx_distinct
 from skyrank.operators.windows import assign_windows, window_bounds, windowed_counts
-from skyrank.plans.routes import VALID_ROUTES_SQL, valid_routes
+from skyrank.plans.routes import VALID_ROUTES_SQL, KeySpec, valid_keyed, valid_routes
 from skyrank.sources.tables import route_lines
 
 LENGTH = "2 hours"
@@ -42,17 +42,30 @@ def windowed_counts_by_source(raw: DataFrame, length: str = LENGTH,
     return windowed_counts(routes, "event_time", "airportCode", length, slide)
 
 
+def windowed_top_by(raw: DataFrame, keys: KeySpec, n: int = 10, length: str = LENGTH,
+                    slide: str = SLIDE) -> DataFrame:
+    """Per window, the ``n`` values of any key (see ``key_columns``) with the most valid records."""
+    routes = valid_keyed(raw, keys, keep=("event_time",))
+    names = list(keys)
+    counts = windowed_counts(routes, "event_time", names, length, slide)
+    ranked = top_n_per_group(counts, ["windowStart", "windowEnd"], names, n)
+    return ranked.select("windowStart", "windowEnd", "place", *names, "count")
+
+
 def windowed_top_airports(raw: DataFrame, by: str = "source", n: int = 10,
                           length: str = LENGTH, slide: str = SLIDE) -> DataFrame:
     """Per window, its ``n`` busiest source (or destination) airports."""
     if by not in ("source", "destination"):
         raise ValueError("by must be 'source' or 'destination'")
-    routes = valid_routes(raw, f"{by}_code", keep=("event_time",)).withColumnRenamed(
-        f"{by}_code", "airportCode"
+    return windowed_top_by(raw, {"airportCode": f"{by}_code"}, n, length, slide)
+
+
+def windowed_top_routes(raw: DataFrame, n: int = 10, length: str = LENGTH,
+                        slide: str = SLIDE) -> DataFrame:
+    """Per window, its ``n`` most frequent (source, destination) pairs."""
+    return windowed_top_by(
+        raw, {"sourceCode": "source_code", "destinationCode": "destination_code"}, n, length, slide
     )
-    counts = windowed_counts(routes, "event_time", "airportCode", length, slide)
-    ranked = top_n_per_group(counts, ["windowStart", "windowEnd"], "airportCode", n)
-    return ranked.select("windowStart", "windowEnd", "place", "airportCode", "count")
 
 
 def daily_top_airlines(raw: DataFrame, n: int = 10) -> DataFrame:
@@ -120,6 +133,10 @@ def run_windowed_top_destination_airports(spark: SparkSession, folder: str) -> D
     return windowed_top_airports(route_lines(spark, folder), "destination")
 
 
+def run_windowed_top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return windowed_top_routes(route_lines(spark, folder))
+
+
 def run_daily_top_airlines(spark: SparkSession, folder: str) -> DataFrame:
     return daily_top_airlines(route_lines(spark, folder))
 
@@ -186,3 +203,13 @@ SELECT windowStart, windowStart + INTERVAL 2 HOUR AS windowEnd,
   count(DISTINCT n_source_code) AS airports, count(*) AS routes
 FROM placed GROUP BY 1, 2
 """
+
+WINDOWED_TOP_ROUTES_SQL = VALID_ROUTES_SQL + _WINDOWS_SQL + """
+SELECT windowStart, windowEnd, place, sourceCode, destinationCode, "count" FROM (
+  SELECT windowStart, windowStart + INTERVAL 2 HOUR AS windowEnd,
+    n_source_code AS sourceCode, n_destination_code AS destinationCode, count(*) AS "count",
+    CAST(row_number() OVER (PARTITION BY windowStart
+      ORDER BY count(*) DESC, n_source_code, n_destination_code) AS INTEGER) AS place
+  FROM placed GROUP BY windowStart, n_source_code, n_destination_code
+) WHERE place <= 10
+"""

@@ -9,6 +9,7 @@ from tests.conftest import data_dir, duck_rows, spark_rows
 
 CASES = [
     (reference.run_top_source_countries, reference.TOP_SOURCE_COUNTRIES_SQL),
+    (reference.run_top_destination_countries, reference.TOP_DESTINATION_COUNTRIES_SQL),
     (reference.run_top_airlines_by_id, reference.TOP_AIRLINES_BY_ID_SQL),
     (reference.run_unresolved_airport_codes, reference.UNRESOLVED_AIRPORT_CODES_SQL),
     (reference.run_code_id_conflicts, reference.CODE_ID_CONFLICTS_SQL),
@@ -22,6 +23,7 @@ CASES = [
     (windowed.run_windowed_top_source_airports, windowed.WINDOWED_TOP_SOURCE_AIRPORTS_SQL),
     (windowed.run_windowed_top_destination_airports,
      windowed.WINDOWED_TOP_DESTINATION_AIRPORTS_SQL),
+    (windowed.run_windowed_top_routes, windowed.WINDOWED_TOP_ROUTES_SQL),
     (windowed.run_daily_top_airlines, windowed.DAILY_TOP_AIRLINES_SQL),
     (windowed.run_windowed_distinct_source_airports,
      windowed.WINDOWED_DISTINCT_SOURCE_AIRPORTS_SQL),

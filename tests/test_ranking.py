@@ -98,3 +98,16 @@ def test_plans_stay_in_the_jvm_and_use_bounded_top_n(spark):
         assert python_node not in flat
     grouped = plan_text(top_destinations_per_source(routes, 3))
     assert "WindowGroupLimit" in grouped
+
+
+def test_top_by_any_key(spark):
+    from pyspark.sql import functions as F
+
+    from skyrank.plans.rankings import top_by
+
+    routes = twelve_routes(spark)
+    key = {"route": lambda c: F.concat_ws(">", c["source_code"], c["destination_code"])}
+    got = ranking(top_by(routes, key, 2), key="route")
+    counts = Counter(f"{s}>{d}" for s, d in PAIRS)
+    best = sorted(counts.items(), key=lambda kc: (-kc[1], kc[0]))[:2]
+    assert got == [(k, c, i + 1) for i, (k, c) in enumerate(best)]
