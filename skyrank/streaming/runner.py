@@ -14,10 +14,33 @@ and restarted job neither loses nor repeats input.
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries inside this block with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
+    checkpoint.  The setting is applied only while the query starts (the
+    query keeps a snapshot of the session settings) and then restored.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_batches(query: StreamingQuery, last_batch_id: int, timeout_seconds: float = 3600.0,
                 poll_seconds: float = 0.05) -> None:
     """Wait until micro-batch ``last_batch_id`` has committed, then stop ``query``.
