@@ -34,7 +34,7 @@ def row_index(raw: DataFrame) -> DataFrame:
 
 
 def late_route_rows(raw: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
-    """Records arriving more than ``lateness_seconds`` behind the latest event time seen before them.
+    """Records arriving more than ``lateness_seconds`` behind the latest earlier event time.
 
     Redelivered copies are identical and share a record id, so they are
     merged first (a combining aggregate, safe for any number of copies).

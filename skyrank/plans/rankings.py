@@ -62,7 +62,10 @@ def top_airlines(raw: DataFrame, n: int = 10, layout: RawLayout = ROUTE_LINES) -
 
 
 def top_source_airports_distinct_records(raw: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` source airports with the most distinct record ids (a redelivered line counts once)."""
+    """The ``n`` source airports with the most distinct record ids.
+
+    A redelivered line counts once.
+    """
     routes = valid_routes(raw, "source_code", keep=("record_id",))
     counts = routes.groupBy(F.col("source_code").alias("airportCode")).agg(
         F.countDistinct("record_id").alias("count")

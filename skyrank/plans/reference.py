@@ -69,7 +69,10 @@ def top_airlines_by_id(raw: DataFrame, airlines_df: DataFrame, n: int = 10) -> D
 
 
 def unresolved_airport_codes(raw: DataFrame, airports_df: DataFrame) -> DataFrame:
-    """Codes of valid records (either end) matching no airport, with their use as source and destination."""
+    """Codes of valid records (either end) matching no airport.
+
+    Each comes with its number of uses as source and as destination.
+    """
     routes = valid_routes(raw, "source_code", "destination_code")
     ends = routes.select(
         F.explode(

@@ -94,7 +94,8 @@ def test_plans_stay_in_the_jvm_and_use_bounded_top_n(spark):
     routes = twelve_routes(spark)
     flat = plan_text(top_airports(routes, 3))
     assert "TakeOrderedAndProject" in flat
-    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+    python_nodes = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+    for python_node in python_nodes:
         assert python_node not in flat
     grouped = plan_text(top_destinations_per_source(routes, 3))
     assert "WindowGroupLimit" in grouped
