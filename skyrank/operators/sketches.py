@@ -10,7 +10,11 @@ N/(capacity+1) and never overcounts.  Only ``capacity`` keys per task cross
 the shuffle, however many distinct keys the input holds, and a hot key is
 just one counter.
 
-``approx_distinct`` uses Spark's HyperLogLog++ aggregate.
+``approx_distinct`` is a DataSketches HyperLogLog sketch (``hll_sketch_agg``):
+it counts exactly while a group holds few distinct values, then switches to
+2^lg_config_k registers (standard error about 1.04 / sqrt(2^lg_config_k),
+0.8% at the default of 14).  Sketches are mergeable, so per-task partial
+sketches are combined after the shuffle.
 """
 
 from __future__ import annotations
@@ -61,6 +65,6 @@ def frequent_items(df: DataFrame, key: str, capacity: int = 2000) -> DataFrame:
     return summaries.groupBy(key).agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def approx_distinct(col: str | Column, relative_error: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of the number of distinct non-null values."""
-    return F.approx_count_distinct(col, rsd=relative_error)
+def approx_distinct(col: str | Column, lg_config_k: int = 14) -> Column:
+    """HyperLogLog estimate of the number of distinct non-null values (a bigint)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))

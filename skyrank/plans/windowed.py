@@ -96,7 +96,7 @@ def windowed_distinct_source_airports(raw: DataFrame, length: str = LENGTH,
 
 def approx_distinct_source_airports_per_window(raw: DataFrame, length: str = LENGTH,
                                                slide: str = SLIDE,
-                                               relative_error: float = 0.01) -> DataFrame:
+                                               lg_config_k: int = 14) -> DataFrame:
     """Per window: valid records (exact) and a HyperLogLog estimate of distinct source codes.
 
     One aggregation with a fixed-size sketch per window and task: memory and
@@ -108,7 +108,7 @@ def approx_distinct_source_airports_per_window(raw: DataFrame, length: str = LEN
     w = window_bounds("event_time", length, slide)
     return routes.groupBy(w.alias("_w")).agg(
         F.count(F.lit(1)).alias("routes"),
-        approx_distinct("source_code", relative_error).alias("airports"),
+        approx_distinct("source_code", lg_config_k).alias("airports"),
     ).select(
         F.col("_w.start").alias("windowStart"),
         F.col("_w.end").alias("windowEnd"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from skyrank.plans import rankings, windowed
@@ -42,8 +44,9 @@ def test_approx_top_with_tiny_capacity_keeps_its_bound(spark):
         assert exact[r["airportCode"]] - n / (capacity + 1) <= r["count"] <= exact[r["airportCode"]]
 
 
-def test_approx_distinct_per_window_within_five_percent(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_per_window_within_five_percent(spark, scale):
+    folder = data_dir(scale)
     exact = {r["windowStart"]: (r["airports"], r["routes"])
              for r in windowed.run_windowed_distinct_source_airports(spark, folder).collect()}
     got = windowed.run_approx_distinct_source_airports_per_window(spark, folder).collect()
