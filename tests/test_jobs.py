@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from skyrank.plans.batch import batch_top_source_airports, export_routes_csv, flat_routes
 from skyrank.sources.tables import route_lines
 from skyrank.streaming import jobs
-from skyrank.streaming.runner import run_available
-from skyrank.streaming.windowed_top import windowed_top_n
+from skyrank.streaming.runner import run_available, run_batches
+from skyrank.streaming.windowed_top import windowed_top_n, write_top_n_per_micro_batch
 from tests.conftest import data_dir, duck_rows, normalized_rows
 from tests.test_fields import raw_rows
 
@@ -200,3 +200,32 @@ def test_replay_windows_match_a_batch_ranking(spark):
         F.posexplode("topAirports").alias("i", "e"),
     ).select("w", (F.col("i") + 1).alias("place"), "e.airportCode", "e.count")
     assert normalized_rows(flat.collect()) == duck_rows(folder, REPLAY_TOP_SQL)
+
+
+def test_top_n_per_micro_batch_ranks_each_batch_alone(spark):
+    work = tempfile.mkdtemp(prefix="skyrank-per-batch-")
+    for rows in TIMED_FILES[:4]:
+        write_timed(spark, f"{work}/in", rows)
+    stream = (
+        spark.readStream.schema("ts timestamp, k string")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(f"{work}/in")
+    )
+    query = write_top_n_per_micro_batch(
+        stream, "ts", "k", "2 seconds", "1 second", f"{work}/out", f"{work}/ckpt", n=2,
+        key_name="k", trigger_seconds=0,
+    )
+    run_batches(query, 3)
+    got = sorted(
+        (r["batch_id"],
+         int((r["windowStart"].astimezone(dt.timezone.utc) - BASE).total_seconds()),
+         r["place"], r["k"], r["count"])
+        for r in spark.read.parquet(f"{work}/out").collect()
+    )
+    assert got == [
+        (0, 9, 1, "P", 1), (0, 9, 2, "Q", 1), (0, 10, 1, "Q", 2), (0, 10, 2, "P", 1),
+        (0, 11, 1, "Q", 1),
+        (1, 10, 1, "P", 2), (1, 11, 1, "P", 2), (1, 19, 1, "R", 1), (1, 20, 1, "R", 1),
+        (2, 20, 1, "R", 1), (2, 21, 1, "R", 1),
+        (3, 9, 1, "LATE", 1), (3, 10, 1, "LATE", 1), (3, 21, 1, "R", 1), (3, 22, 1, "R", 1),
+    ]
