@@ -71,5 +71,5 @@ def test_approx_replay_windows_match_exact_replay(spark):
     exact = spark.read.parquet(f"{work}/exact").select(
         "windowStart", "windowEnd", F.explode("topAirports").alias("e")
     ).select("windowStart", "windowEnd", "e.airportCode", "e.count")
-    approx = spark.read.parquet(f"{work}/approx")
+    approx = spark.read.parquet(f"{work}/approx").drop("batch_id")
     assert sorted(map(tuple, approx.collect())) == sorted(map(tuple, exact.collect()))
