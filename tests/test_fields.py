@@ -26,6 +26,7 @@ def one_column(spark, values, expr):
 
 
 def test_normalize_code(spark):
+    # Made-up code texts with the defects seen in feeds.
     values = ["abc", "  VMV", "VMV  ", "   ", "VMV\t", "\\N", None, "bué", " a b "]
     assert one_column(spark, values, normalize_code) == [
         "ABC", "VMV", "VMV", "", "VMV\t", None, None, "BUÉ", "A B",
@@ -83,6 +84,7 @@ def raw_rows(spark, rows):
 
 
 def test_first_failing_column_order(spark):
+    # Made-up raw records, one defect each.
     rows = [
         (1, None, "1", "AAA", "1", "BBB", "2", None, "0", None),
         (2, "XX", "1", "\\N", "1", None, "2", None, "x", None),

@@ -91,7 +91,8 @@ def test_export_round_trip_keeps_odd_values(spark):
 
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-# (seconds after BASE, key) per arriving file; the last one arrives after a restart.
+# Made-up (seconds after BASE, key) rows per arriving file; the last file arrives after a
+# restart.
 TIMED_FILES = [
     [(10.1, "P"), (10.2, "Q"), (11.1, "Q")],
     [(11.5, "P"), (11.6, "P"), (20.0, "R")],

@@ -15,7 +15,7 @@ from skyrank.operators.ranking import count_by, nest_ranking, top_n, top_n_per_g
 from skyrank.plans.rankings import top_airports, top_destinations_per_source
 from tests.test_fields import raw_rows
 
-# Twelve routes; each code appears with and without an id, and B and C share id 2.
+# Twelve made-up routes; each code appears with and without an id, and B and C share id 2.
 PAIRS = [("A", "A")] * 2 + [("A", "C")] + [("B", "A")] * 2 + [("B", "B")] * 2 + \
         [("C", "A")] * 3 + [("C", "B")] * 2
 IDS = {"A": [None, "1"], "B": ["2", None], "C": ["2", None]}
