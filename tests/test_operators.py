@@ -104,3 +104,24 @@ def test_join_reference_both_strategies_agree(spark):
     expected = sorted(tuple(r) for r in plain.collect())
     assert sorted(tuple(r) for r in broadcast.select(*plain.columns).collect()) == expected
     assert sorted(tuple(r) for r in salted.select(*plain.columns).collect()) == expected
+
+
+def test_row_index_of_a_scan_ignores_file_splits(spark):
+    import tempfile
+
+    from skyrank.plans.quality import row_index
+    from tests.conftest import data_dir
+
+    source = spark.read.parquet(f"{data_dir('odd')}/route_lines.parquet")
+    folder = tempfile.mkdtemp(prefix="skyrank-split-")
+    source.repartition(5, F.rand(seed=3)).write.mode("overwrite").parquet(folder)
+    expected = sorted(r["record_id"] for r in source.select("record_id").collect())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = row_index(spark.read.parquet(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    by_index = sorted(got, key=lambda r: r["row_index"])
+    assert [r["row_index"] for r in by_index] == list(range(len(expected)))
+    assert [r["record_id"] for r in by_index] == expected
