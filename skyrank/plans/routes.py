@@ -170,6 +170,27 @@ def normalize_routes(
     return raw.filter(is_valid(layout.checks())).select(*keep, *nested_route_columns(layout))
 
 
+def normalize_routes_quarantined(
+    raw: DataFrame,
+    quarantine: str,
+    keep: tuple[str, ...] = (),
+    layout: RawLayout = ROUTE_LINES,
+) -> DataFrame:
+    """Valid records as nested routes; invalid ones are written to ``quarantine``.
+
+    Each record is tagged once with its first failing field; records with a
+    tag go to ``quarantine`` (Parquet: ``keep`` columns and
+    ``failed_column``), the others are returned normalised.
+    """
+    tagged = with_failure(raw, layout)
+    tagged.filter(F.col("failed_column").isNotNull()).select(*keep, "failed_column").write.mode(
+        "errorifexists"
+    ).parquet(quarantine)
+    return tagged.filter(F.col("failed_column").isNull()).select(
+        *keep, *nested_route_columns(layout)
+    )
+
+
 def normalize_routes_strict(
     raw: DataFrame, keep: tuple[str, ...] = (), layout: RawLayout = ROUTE_LINES
 ) -> DataFrame:

@@ -125,3 +125,20 @@ def test_validation_is_a_filter_not_pruned(spark):
 
 def test_layout_names(spark):
     assert ROUTE_LINES.source_code == "source_airport"
+
+
+def test_normalize_routes_sets_invalid_rows_aside(spark):
+    import tempfile
+
+    from skyrank.plans.routes import normalize_routes_quarantined
+
+    rows = [
+        (1, "XX", "1", "AAA", "1", "BBB", "2", None, "0", None),
+        (2, "XX", "1", "AAA", "1", "\\N", "2", None, "0", None),
+        (3, "XX", "1", "AAA", "1", "BBB", "2", None, "1.0", None),
+    ]
+    quarantine = tempfile.mkdtemp(prefix="skyrank-q-") + "/bad"
+    good = normalize_routes_quarantined(raw_rows(spark, rows), quarantine, keep=("record_id",))
+    assert [r["record_id"] for r in good.collect()] == [1]
+    bad = sorted(tuple(r) for r in spark.read.parquet(quarantine).collect())
+    assert bad == [(2, "destination_airport"), (3, "stops")]
