@@ -73,7 +73,10 @@ def daily_top_airlines(raw: DataFrame, n: int = 10) -> DataFrame:
     routes = valid_routes(raw, "airline_code", keep=("event_time",)).filter(
         F.col("event_time").isNotNull()
     )
-    day = F.to_date(F.window("event_time", "1 day").start).alias("day")
+    # The UTC calendar day, whatever the session time zone.
+    day = F.date_from_unix_date(
+        F.floor(F.unix_seconds("event_time") / F.lit(86_400)).cast("int")
+    ).alias("day")
     counts = count_by(routes, day, F.col("airline_code").alias("airlineCode"))
     ranked = top_n_per_group(counts, "day", "airlineCode", n)
     return ranked.select("day", "place", "airlineCode", "count")

@@ -35,3 +35,14 @@ CASES = [
 def test_matches_duckdb(spark, scale, query, sql):
     folder = data_dir(scale)
     assert spark_rows(query(spark, folder)) == duck_rows(folder, sql)
+
+
+def test_daily_days_are_utc_in_any_session_time_zone(spark):
+    folder = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = spark_rows(windowed.run_daily_top_airlines(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert rows == duck_rows(folder, windowed.DAILY_TOP_AIRLINES_SQL)
