@@ -1,9 +1,9 @@
 """Approximate frequency and cardinality with bounded memory.
 
 ``frequent_items`` is a distributed Misra-Gries summary.  Each task folds its
-rows, one Arrow batch at a time, into at most ``capacity`` counters; when the
-counters overflow, every counter is reduced by the (capacity+1)-th largest
-value and the non-positive ones are dropped.  Each per-task summary
+rows, one Arrow batch at a time (``mapInArrow``), into at most ``capacity``
+counters; when the counters overflow, every counter is reduced by the
+(capacity+1)-th largest value and the non-positive ones are dropped.  Each per-task summary
 undercounts a key by at most (task rows)/(capacity+1), so the sum of all
 summaries, taken with one small aggregation, undercounts by at most
 N/(capacity+1) and never overcounts.  Only ``capacity`` keys per task cross
@@ -21,7 +21,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,24 +30,36 @@ from pyspark.sql import functions as F
 def _summarize(key: str, capacity: int):
     # Built as a closure with no references to this package's module-level
     # names, so Python workers can run it without importing the package.
-    def truncate(counts: pd.Series) -> pd.Series:
-        if len(counts) <= capacity:
-            return counts
-        threshold = counts.nlargest(capacity + 1).iloc[-1]
-        reduced = counts - threshold
-        return reduced[reduced > 0]
+    # Counting, merging and truncation run in Arrow's C++ kernels.
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def combine(tables):
+            grouped = pa.concat_tables(tables).group_by(key).aggregate([("count", "sum")])
+            return pa.table({key: grouped.column(key), "count": grouped.column("count_sum")})
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
+        def truncate(table):
+            if table.num_rows <= capacity:
+                return table
+            order = pc.select_k_unstable(table, capacity + 1, [("count", "descending")])
+            threshold = pc.min(pc.take(table.column("count"), order))
+            reduced = pc.subtract(table.column("count"), threshold)
+            keep = pc.greater(reduced, 0)
+            return pa.table(
+                {key: pc.filter(table.column(key), keep), "count": pc.filter(reduced, keep)}
+            )
+
+        parts, pending = [], 0
         for batch in batches:
-            batch_counts = batch[key].value_counts(dropna=True)
-            counts = counts.add(batch_counts, fill_value=0).astype("int64")
-            if len(counts) > 2 * capacity:
-                counts = truncate(counts)
-        counts = truncate(counts)
-        yield pd.DataFrame(
-            {key: counts.index.astype(object), "count": counts.values.astype("int64")}
-        )
+            counts = pc.value_counts(batch.column(0).drop_null())
+            parts.append(
+                pa.table({key: counts.field("values"),
+                          "count": counts.field("counts").cast(pa.int64())})
+            )
+            pending += len(counts)
+            if pending > 4 * capacity:
+                parts = [truncate(combine(parts))]
+                pending = parts[0].num_rows
+        if parts:
+            yield from truncate(combine(parts)).to_batches()
 
     return summarize
 
@@ -59,7 +72,7 @@ def frequent_items(df: DataFrame, key: str, capacity: int = 2000) -> DataFrame:
     """
     if capacity <= 0:
         raise ValueError("capacity must be positive")
-    summaries = df.select(key).mapInPandas(
+    summaries = df.select(key).mapInArrow(
         _summarize(key, capacity), schema=f"`{key}` string, count bigint"
     )
     return summaries.groupBy(key).agg(F.sum("count").cast("bigint").alias("count"))
