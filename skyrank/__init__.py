@@ -13,6 +13,8 @@ Layout:
   gap-free row index, sketches, arrival-order analysis).
 * ``skyrank.plans``     -- the route analytics built from those pieces.
 * ``skyrank.streaming`` -- table replay and the streaming jobs.
+* ``skyrank.cli``       -- the batch job and the replayed windowed stream as
+  command-line jobs over route files.
 """
 
 __version__ = "0.1.0"
