@@ -230,3 +230,25 @@ def test_top_n_per_micro_batch_ranks_each_batch_alone(spark):
         (2, 20, 1, "R", 1), (2, 21, 1, "R", 1),
         (3, 9, 1, "LATE", 1), (3, 10, 1, "LATE", 1), (3, 21, 1, "R", 1), (3, 22, 1, "R", 1),
     ]
+
+
+def test_enrichment_stream_salted_join_matches_batch(spark):
+    from skyrank.plans.reference import airport_codes
+    from skyrank.plans.routes import valid_routes
+    from skyrank.sources.tables import airports, route_lines_stream
+
+    folder = data_dir("sf0.001")
+    raw = route_lines(spark, folder)
+    work = tempfile.mkdtemp(prefix="skyrank-enrich-")
+    raw.repartition(3).write.parquet(f"{work}/in")
+    stream = route_lines_stream(spark, f"{work}/in", max_files_per_trigger=1)
+    jobs.stream_airport_enrichment(
+        spark, stream, airports(spark, folder), f"{work}/out", f"{work}/ckpt",
+        max_broadcast_rows=0, salt_buckets=5, bounded=True,
+    )
+    codes = airport_codes(airports(spark, folder)).withColumnRenamed("code", "source_code")
+    expected = valid_routes(raw, "source_code", keep=("record_id",)).join(
+        codes, "source_code"
+    ).select("record_id", "source_code", "airport_id", "country")
+    got = spark.read.parquet(f"{work}/out")
+    assert normalized_rows(got.collect()) == normalized_rows(expected.collect())
