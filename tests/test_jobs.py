@@ -252,3 +252,29 @@ def test_enrichment_stream_salted_join_matches_batch(spark):
     ).select("record_id", "source_code", "airport_id", "country")
     got = spark.read.parquet(f"{work}/out")
     assert normalized_rows(got.collect()) == normalized_rows(expected.collect())
+
+
+def test_stream_window_ranking_by_a_key_expression(spark):
+    from skyrank.streaming.windowed_top import write_windowed_top_n
+
+    work = tempfile.mkdtemp(prefix="skyrank-stream-key-")
+    for rows in TIMED_FILES:
+        write_timed(spark, f"{work}/in", rows)
+    stream = (
+        spark.readStream.schema("ts timestamp, k string")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(f"{work}/in")
+        .withWatermark("ts", "1 second")
+    )
+    query = write_windowed_top_n(
+        stream, "ts", F.lower("k"), "2 seconds", "1 second", f"{work}/out", f"{work}/ckpt",
+        n=1, key_name="k", list_name="top", trigger={"availableNow": True},
+    )
+    run_available(query)
+    got = {
+        int((r["windowStart"].astimezone(dt.timezone.utc) - BASE).total_seconds()):
+            [(e["k"], e["count"]) for e in r["top"]]
+        for r in spark.read.parquet(f"{work}/out").collect()
+    }
+    assert got == {9: [("p", 1)], 10: [("p", 3)], 11: [("p", 2)], 19: [("r", 1)],
+                   20: [("r", 2)], 21: [("r", 2)], 22: [("r", 1)]}
