@@ -278,3 +278,36 @@ def test_stream_window_ranking_by_a_key_expression(spark):
     }
     assert got == {9: [("p", 1)], 10: [("p", 3)], 11: [("p", 2)], 19: [("r", 1)],
                    20: [("r", 2)], 21: [("r", 2)], 22: [("r", 1)]}
+
+
+def test_event_time_windowed_job_drops_late_rows(spark):
+    from skyrank.sources.tables import ROUTE_LINES_DDL, route_lines_stream
+
+    work = tempfile.mkdtemp(prefix="skyrank-event-time-")
+    record_id = 0
+    for rows in TIMED_FILES:
+        data = []
+        for seconds, code in rows:
+            record_id += 1
+            data.append((record_id, "made-up", record_id, BASE + dt.timedelta(seconds=seconds),
+                         "XX", None, f" {code.lower()} ", None, "DST", None, None, "0", None))
+        # One invalid record (bad stops) per file, which must not count.
+        data.append((record_id + 1000, "made-up", 0, BASE + dt.timedelta(seconds=rows[0][0]),
+                     "XX", None, "BAD", None, "DST", None, None, "x", None))
+        spark.createDataFrame(data, ROUTE_LINES_DDL).coalesce(1).write.mode("append").parquet(
+            f"{work}/in"
+        )
+    stream = route_lines_stream(spark, f"{work}/in", max_files_per_trigger=1)
+    jobs.event_time_windowed_top(
+        spark, stream, f"{work}/out", f"{work}/ckpt", n=2, length="2 seconds",
+        slide="1 second", lateness="1 second", partitions=4, bounded=True,
+    )
+    got = {
+        int((r["windowStart"].astimezone(dt.timezone.utc) - BASE).total_seconds()):
+            [(e["airportCode"], e["count"]) for e in r["topAirports"]]
+        for r in spark.read.parquet(f"{work}/out").collect()
+    }
+    assert got == {
+        9: [("P", 1), ("Q", 1)], 10: [("P", 3), ("Q", 2)], 11: [("P", 2), ("Q", 1)],
+        19: [("R", 1)], 20: [("R", 2)], 21: [("R", 2)], 22: [("R", 1)],
+    }
