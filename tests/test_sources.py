@@ -214,3 +214,18 @@ def test_registry_matches_python_json(spark):
             expected += python_schema_fields(r["schema_id"], r["avsc"])
         got = [tuple(r) for r in avro_schema_fields(registry).collect()]
         assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_scan_with_registry_schema(spark):
+    from skyrank.sources.route_csv import read_csv_with_schema
+
+    # Made-up schema and lines for the test: long ids, an extra double field.
+    text = ('{"type": "record", "name": "R", "fields": [{"name": "code", "type": "string"}, '
+            '{"name": "id", "type": "long"}, {"name": "share", "type": ["null", "boolean"]}, '
+            '{"name": "km", "type": "double"}]}')
+    fields = avro_schema_fields(spark.createDataFrame([(1, text)], "schema_id int, avsc string"))
+    schema = struct_type_of(fields, 1)
+    folder = write_file(["AB,3000000000,true,12.5", "CD,x,maybe", ' "E,F" ,-7,\\N,1e3'])
+    rows = sorted(tuple(r) for r in read_csv_with_schema(spark, folder, schema).collect())
+    assert rows == [(" \"E", None, None, None), ("AB", 3000000000, True, 12.5),
+                    ("CD", None, None, None)]
