@@ -15,6 +15,7 @@ first failing field of every other record.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -120,7 +121,8 @@ def valid_routes(
     )
 
 
-KeySpec = dict  # output name -> normalised column name, or function of the column dict
+# Output name -> name of a normalised column, or a function of the column dict.
+KeySpec = dict[str, str | Callable[[dict[str, Column]], Column]]
 
 
 def key_columns(keys: KeySpec, layout: RawLayout = ROUTE_LINES) -> list[Column]:
