@@ -196,7 +196,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
         "pairs",
     )
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(known.join(involved, "id").dropDuplicates(["id"]), "texts")
+    # The ids grow with the corpus, so texts and ids always meet by a shuffle.
+    texts = stored(known.join(involved.hint("merge"), "id").dropDuplicates(["id"]), "texts")
 
     nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
     links = stored(_verified(nearest, texts), "links")
