@@ -13,8 +13,8 @@ drops white space and marks word ends.
 
 from __future__ import annotations
 
+import heapq
 import json
-import mmap
 import os
 import unicodedata
 from collections.abc import Iterator
@@ -31,9 +31,9 @@ from skyrank.llm.tables import read_table
 from skyrank.session import work_folder
 
 VOCABULARY = "word_bpe_49k.json"
-LEXICON_WORDS = 50_000
+LEXICON_WORDS = 150_000
 #: Words that a worker remembers; beyond this it forgets them all and starts again.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 #: Rows in an output batch, which bounds the memory of ids and decoded texts.
 ROWS = 512
 
@@ -49,6 +49,12 @@ def _byte_letters() -> list[str]:
 
 
 BYTE_LETTERS = _byte_letters()
+#: Above the rank of every merge, and above every id.
+NO_RANK = 1 << 30
+ID_BITS = 24
+NO_ID = (1 << ID_BITS) - 1
+#: Longer units, in bytes, are merged one by one.
+SHORT = 64
 
 
 class Vocabulary:
@@ -59,7 +65,17 @@ class Vocabulary:
         model = spec["model"]
         self.ids: dict[str, int] = dict(model["vocab"])
         self.suffix: str = model["end_of_word_suffix"] or ""
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
+        merges = np.array([(self.ids[a], self.ids[b]) for a, b in model["merges"]], np.int64)
+        merges = merges.reshape(-1, 2)
+        pairs = merges[:, 0] << ID_BITS | merges[:, 1]
+        self.pair_ranks = np.argsort(pairs, kind="stable")
+        self.pairs = pairs[self.pair_ranks]
+        #: The id that each rank makes of its pair.
+        self.merged = np.array([self.ids[a + b] for a, b in model["merges"]], np.int64)
+        code = lambda suffix: np.array([
+            self.ids.get(chr(c) + suffix, NO_ID) for c in range(0x200)
+        ])
+        self.letters, self.last_letters = code(""), code(self.suffix)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         split = next(
             p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"]
@@ -78,29 +94,101 @@ class Vocabulary:
             out[token_id] = token
         return out
 
-    def merge(self, word: str) -> list[int]:
-        """Token ids of a word without white space."""
-        out: list[int] = []
-        for unit in self.units.findall(word):
-            parts = [BYTE_LETTERS[b] for b in unit.encode()]
-            parts[-1] += self.suffix
-            while len(parts) > 1:
-                pairs = list(zip(parts, parts[1:]))
-                best = min(pairs, key=lambda pair: self.ranks.get(pair, np.inf))
-                if best not in self.ranks:
-                    break
-                merged, i = [], 0
-                while i < len(parts):
-                    if i < len(pairs) and pairs[i] == best:
-                        merged.append(parts[i] + parts[i + 1])
-                        i += 2
-                    else:
-                        merged.append(parts[i])
-                        i += 1
-                parts = merged
-            out += [self.ids[p] for p in parts if p in self.ids]
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge ranks of pairs of ids; NO_RANK where a pair does not merge."""
+        pairs = left << ID_BITS | right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], NO_RANK)
+
+    def merge(self, units: list[str]) -> list[bytes]:
+        """Token ids of each unit as 32-bit integers.
+
+        In every unit the leftmost pair of the lowest rank merges, until none
+        does.  Units of similar length take their steps together.
+        """
+        lettered = [
+            u if u.isascii() and u.isprintable() else "".join(BYTE_LETTERS[b] for b in u.encode())
+            for u in units
+        ]
+        sizes = np.array([len(u) for u in lettered])
+        out = [b""] * len(units)
+        for width in (8, 16, 32, SHORT):
+            chosen = np.flatnonzero((sizes <= width) & (sizes > (width // 2 if width > 8 else 0)))
+            for start in range(0, len(chosen), 4096):
+                part = chosen[start:start + 4096]
+                found = self._merge_rows([lettered[i] for i in part], sizes[part], width)
+                for i, ids in zip(part.tolist(), found):
+                    out[i] = ids
+        for i in np.flatnonzero(sizes > SHORT).tolist():
+            out[i] = self._merge_long(lettered[i])
         return out
 
+    def _merge_rows(self, units: list[str], sizes: np.ndarray, width: int) -> list[bytes]:
+        text = "".join(u.ljust(width, "\0") for u in units)
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(-1, width)
+        rows, places = np.arange(len(units)), np.arange(width)
+        ids = np.where(places < sizes[:, None], self.letters[codes], NO_ID)
+        ids[rows, sizes - 1] = self.last_letters[codes[rows, sizes - 1]]
+        ranks = np.full(ids.shape, NO_RANK)
+        ranks[:, :-1] = self.rank(ids[:, :-1], ids[:, 1:])
+        done = ids.copy()
+        while len(rows):
+            at = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(rows)), at]
+            merges = lowest < NO_RANK
+            done[rows[~merges]] = ids[~merges]
+            rows, ids, ranks, at = rows[merges], ids[merges], ranks[merges], at[merges]
+            each, cut = np.arange(len(rows)), at[:, None]
+            # Close the gap behind the merged pair, then rank its new neighbours.
+            ids[:, :-1] = np.where(places[:-1] <= cut, ids[:, :-1], ids[:, 1:])
+            ranks[:, :-1] = np.where(places[:-1] < cut, ranks[:, :-1], ranks[:, 1:])
+            ids[:, -1], ranks[:, -1] = NO_ID, NO_RANK
+            ids[each, at] = new = self.merged[lowest[merges]]
+            ranks[each, at] = self.rank(new, ids[each, at + 1])
+            inner = np.flatnonzero(at)
+            before = at[inner] - 1
+            ranks[inner, before] = self.rank(ids[inner, before], new[inner])
+        counts = (done != NO_ID).sum(axis=1).tolist()
+        data, step = done.astype(np.int32).tobytes(), 4 * width
+        return [data[i * step:i * step + 4 * n] for i, n in enumerate(counts)]
+
+    def _merge_long(self, unit: str) -> bytes:
+        """The same for a unit of any length: a queue of pairs over linked letters."""
+        codes = np.frombuffer(unit.encode("utf-32-le"), np.uint32)
+        ids = self.letters[codes]
+        ids[-1] = self.last_letters[codes[-1]]
+        ranks = self.rank(ids[:-1], ids[1:])
+        waiting = [(r, i) for i, r in enumerate(ranks.tolist()) if r < NO_RANK]
+        heapq.heapify(waiting)
+        known = dict(zip(self.pairs.tolist(), self.pair_ranks.tolist()))
+        ids, count = ids.tolist(), len(ids)
+        after, before = [*range(1, count), -1], [-1, *range(count - 1)]
+        while waiting:
+            rank, at = heapq.heappop(waiting)
+            gone = after[at]
+            if ids[at] < 0 or gone < 0 or known.get(ids[at] << ID_BITS | ids[gone]) != rank:
+                continue
+            ids[at], ids[gone] = int(self.merged[rank]), -1
+            after[at] = after[gone]
+            if after[at] >= 0:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] >= 0:
+                    new = known.get(ids[left] << ID_BITS | ids[after[left]])
+                    if new is not None:
+                        heapq.heappush(waiting, (new, left))
+        return np.array([i for i in ids if i >= 0], np.int32).tobytes()
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word without white space, as 32-bit integers."""
+        # Most words are one unit; only the others are taken apart.
+        parts = {w: self.units.findall(w) for w in words if not w.isalpha()}
+        distinct = list({w for w in words if w.isalpha()}.union(*parts.values()))
+        ids = dict(zip(distinct, self.merge(distinct)))
+        return [
+            b"".join(map(ids.__getitem__, parts[w])) if w in parts else ids[w] for w in words
+        ]
+
 
 def normal_words(text: str) -> list[str]:
     """The words of a text between white space, composed and in lower case."""
@@ -119,13 +207,13 @@ def normal_words(text: str) -> list[str]:
 class Lexicon:
     """A minimal acyclic transducer from words to token ids, in one file.
 
-    Layout, in 32-bit integers: the counts of arcs, states, words and ids; the
-    arcs' bytes, targets and outputs; each state's first arc and whether a word
-    ends there; each word's first id; the ids.
+    Layout, in 32-bit integers: the counts of arcs, states, words and ids, and
+    the first state; the arcs' keys (state and byte), targets and outputs;
+    whether a word ends in each state; each word's first id; the ids.
     """
 
     @staticmethod
-    def compile(words: dict[str, list[int]]) -> bytes:
+    def compile(words: dict[str, bytes]) -> bytes:
         ordered = sorted((w.encode(), ids) for w, ids in words.items())
         known: dict[tuple, int] = {}
         states: list[tuple[bool, tuple[tuple[int, int], ...]]] = []
@@ -153,74 +241,90 @@ class Lexicon:
             last = word
         root = close(path_open[0])
 
-        arcs, first = [], []
-        for ends, moves in states:
-            first.append(len(arcs))
+        arcs = []
+        for state, (ends, moves) in enumerate(states):
             before = int(ends)
             for byte, to in moves:
-                arcs.append((byte, to, before))
+                arcs.append((state << 8 | byte, to, before))
                 before += sizes[to]
-        first.append(len(arcs))
-        starts = np.cumsum([0, *(len(ids) for _, ids in ordered)])
-        table = np.array(arcs, np.int32).reshape(-1, 3)
+        starts = np.cumsum([0, *(len(ids) // 4 for _, ids in ordered)])
         parts = [
-            [len(arcs), len(states), len(ordered), starts[-1], root], *table.T, first,
-            [ends for ends, _ in states], starts, [i for _, ids in ordered for i in ids],
+            [len(arcs), len(states), len(ordered), starts[-1], root],
+            *np.array(arcs, np.int32).reshape(-1, 3).T, [ends for ends, _ in states], starts,
+            np.frombuffer(b"".join(ids for _, ids in ordered), np.int32),
         ]
         return b"".join(np.asarray(part, np.int32).tobytes() for part in parts)
 
     def __init__(self, path: str):
-        with open(path, "rb") as file:
-            data = memoryview(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)).cast("i")
-        arcs, states, words, ids, self.root = data[:5]
-        cuts = np.cumsum([5, arcs, arcs, arcs, states + 1, states, words + 1, ids]).tolist()
-        (self.bytes, self.targets, self.outputs, self.first, self.ends, self.starts,
+        data = np.memmap(path, np.int32, mode="r").view(np.ndarray)
+        arcs, states, words, ids, self.root = data[:5].tolist()
+        cuts = np.cumsum([5, arcs, arcs, arcs, states, words + 1, ids]).tolist()
+        (self.keys, self.targets, self.outputs, self.ends, self.starts,
          self.ids) = (data[a:b] for a, b in zip(cuts, cuts[1:]))
 
-    def get(self, word: str) -> bytes | None:
-        """The word's ids as 32-bit integers, or None if it is not in the lexicon."""
-        state, place = self.root, 0
-        for byte in word.encode():
-            low, high = self.first[state], self.first[state + 1]
-            while low < high and self.bytes[low] != byte:
-                low += 1
-            if low == high:
-                return None
-            place += self.outputs[low]
-            state = self.targets[low]
-        if not self.ends[state]:
-            return None
-        return self.ids[self.starts[place]:self.starts[place + 1]].tobytes()
+    def find(self, words: list[str]) -> list[bytes | None]:
+        """Each word's ids as 32-bit integers, or None if it is not in the lexicon."""
+        coded = [w.encode() for w in words]
+        sizes = np.array([len(w) for w in coded])
+        first = np.cumsum(sizes) - sizes
+        text = np.frombuffer(b"".join(coded), np.uint8).astype(np.int32)
+        state, place = np.full(len(words), self.root, np.int32), np.zeros(len(words), np.int64)
+        walking = np.arange(len(words)) if len(self.keys) else np.zeros(0, int)
+        if not len(self.keys):
+            place[:] = -1
+        for step in range(sizes.max(initial=0)):
+            walking = walking[sizes[walking] > step]
+            if not len(walking):
+                break
+            key = state[walking] << 8 | text[first[walking] + step]
+            arc = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            there = self.keys[arc] == key
+            place[walking[~there]] = -1
+            walking, arc = walking[there], arc[there]
+            place[walking] += self.outputs[arc]
+            state[walking] = self.targets[arc]
+        hit = (place >= 0) & (self.ends[state] == 1)
+        at = np.where(hit, place, 0)
+        bounds = zip(hit.tolist(), self.starts[at].tolist(), self.starts[at + 1 - ~hit].tolist())
+        return [self.ids[a:b].tobytes() if found else None for found, a, b in bounds]
 
 
 class Encoder(dict):
-    """Word to ids as bytes: remembered, else from the lexicon, else merged."""
+    """Ids of the words met so far, as bytes; new words come from the lexicon or are merged."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         super().__init__()
         self.vocabulary, self.lexicon = vocabulary, lexicon
 
-    def __missing__(self, word: str) -> bytes:
-        found = self.lexicon.get(word)
-        if found is None:
-            found = np.array(self.vocabulary.merge(word), np.int32).tobytes()
-        if len(word) < 64:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
-
-    def encode(self, text: str | None) -> bytes:
+    def words(self, text: str | None) -> list[str]:
+        """The text's words; a special token is marked by a blank before it."""
         text = text or ""
-        special = self.vocabulary.special
-        if not any(token in text for token in special):
-            return b"".join(map(self.__getitem__, normal_words(text)))
+        if not any(token in text for token in self.vocabulary.special):
+            return normal_words(text)
         parts = self.vocabulary.special_tokens.split(text)
-        return b"".join(
-            np.int32(special[p]).tobytes() if i % 2
-            else b"".join(map(self.__getitem__, normal_words(p)))
-            for i, p in enumerate(parts)
-        )
+        return [
+            word for i, part in enumerate(parts)
+            for word in ([" " + part] if i % 2 else normal_words(part))
+        ]
+
+    def learn(self, words: set[str]) -> None:
+        new = list(words - self.keys())
+        if len(self) + len(new) > REMEMBERED_WORDS:
+            self.clear()
+            new = list(words)
+        for token, token_id in self.vocabulary.special.items():
+            self[" " + token] = np.int32(token_id).tobytes()
+        new = [w for w in new if w not in self]
+        found = self.lexicon.find(new)
+        self.update((w, ids) for w, ids in zip(new, found) if ids is not None)
+        unseen = [w for w, ids in zip(new, found) if ids is None]
+        self.update(zip(unseen, self.vocabulary.encode(unseen)))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of each text, as 32-bit integers."""
+        split = [self.words(text) for text in texts]
+        self.learn(set().union(*split))
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 def frequent_words(docs: DataFrame, text: str, count: int) -> list[str]:
@@ -249,8 +353,8 @@ def frequent_words(docs: DataFrame, text: str, count: int) -> list[str]:
 
 def share_lexicon(spark: SparkSession, vocabulary: Vocabulary, words: list[str]) -> str:
     """Compile ``words`` and send the file to all executors, later ones too; returns its name."""
-    normal = {w for word in words for w in normal_words(word)}
-    data = Lexicon.compile({w: vocabulary.merge(w) for w in normal})
+    normal = sorted({w for word in words for w in normal_words(word)})
+    data = Lexicon.compile(dict(zip(normal, vocabulary.encode(normal))))
     path = spark._jvm.org.apache.hadoop.fs.Path(work_folder(spark, "lexicon"))
     out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
     out.write(data)
@@ -280,7 +384,7 @@ def encode(
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
-                found = [encoder.encode(t) for t in part.column(text).to_pylist()]
+                found = encoder.encode(part.column(text).to_pylist())
                 ends = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype(np.int32)
                 values = pa.Array.from_buffers(
                     pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))]
