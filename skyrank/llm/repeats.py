@@ -27,9 +27,12 @@ LENGTH = 200
 MARGIN = 32
 SPAN = 136
 HASHED = 8
-#: Bytes before and after a trigger that all strings it can lead have in common, or lie within.
-INNER = (MARGIN, LENGTH - MARGIN - SPAN + 1)
+#: Bytes before and after a trigger within which all strings lie that it can lead.
 OUTER = (MARGIN + SPAN - 1, LENGTH - MARGIN)
+#: Those that begin at least this far ahead of it all hold LEFT, the others RIGHT.
+HALF = LENGTH // 2
+LEFT = (HALF, LENGTH - OUTER[0])
+RIGHT = (MARGIN, HALF)
 PLACE_BITS = 24
 BATCH_ROWS = 1 << 18
 
@@ -120,34 +123,42 @@ def _batched(rows: Iterator[list[np.ndarray]], names: list[str]) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names)
 
 
+def _side_keys(text: Parsed, at: np.ndarray) -> np.ndarray:
+    """Hashes of what is left and right of each trigger; the last bit tells the side."""
+    left = text.around(at, LEFT) & ~np.uint64(1)
+    return _long(np.concatenate([left, text.around(at, RIGHT) | np.uint64(1)]))
+
+
 def _triggers(texts: DataFrame, whole: bool) -> DataFrame:
-    """The ``inner`` hash of every trigger; with ``whole`` also its id, place and ``outer`` hash."""
+    """Both ``side`` keys of every trigger; with ``whole`` also its id, place and ``outer`` hash."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
             for doc, data in zip(batch["id"].to_pylist(), batch["data"]):
                 text = Parsed(data.as_py())
                 at = text.triggers()
-                inner = _long(text.around(at, INNER))
-                yield [np.full(len(at), doc), at, inner, _long(text.around(at, OUTER))] if whole \
-                    else [inner]
+                rest = [np.full(2 * len(at), doc), np.tile(at, 2),
+                        np.tile(_long(text.around(at, OUTER)), 2)] if whole else []
+                yield [_side_keys(text, at), *rest]
 
-    names = ["id", "place", "inner", "outer"] if whole else ["inner"]
+    names = ["side", "id", "place", "outer"] if whole else ["side"]
     return texts.mapInArrow(
         lambda batches: _batched(rows(batches), names), ", ".join(f"{n} long" for n in names)
     )
 
 
 def _strings(texts: DataFrame) -> DataFrame:
-    """``id, place, hash`` of the strings that the triggers in ``places`` lead."""
+    """``id, place, hash`` of the strings led by the triggers ``left`` and ``right`` that hold that side."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
-            for doc, data, places in zip(
-                batch["id"].to_pylist(), batch["data"], batch["places"].to_pylist()
-            ):
+            for doc, data, left, right in zip(batch["id"].to_pylist(), batch["data"],
+                                              batch["left"].to_pylist(), batch["right"].to_pylist()):
                 text = Parsed(data.as_py())
-                start = np.flatnonzero(np.isin(text.leads, places))
+                far = text.leads - np.arange(len(text.leads)) >= HALF
+                start = np.flatnonzero(
+                    np.isin(text.leads, left) & far | np.isin(text.leads, right) & ~far
+                )
                 found = _long(text.hashes(start, start + LENGTH))
                 yield [np.full(len(start), doc), start, found]
 
@@ -162,20 +173,21 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     texts = docs.select(
         F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").cast("binary").alias("data")
     ).where(f"id is not null and octet_length(data) >= {LENGTH}")
-    common = _triggers(texts, False).groupBy("inner").count().where("count > 1").drop("count")
-    found = stored(_triggers(texts, True).join(common, "inner"), "triggers")
+    common = _triggers(texts, False).groupBy("side").count().where("count > 1").drop("count")
+    found = stored(_triggers(texts, True).join(common, "side"), "triggers")
 
+    place = F.struct("id", "place")
     kinds = stored(
-        found.groupBy("inner", "outer").agg(
-            F.count("*").alias("n"), F.min(F.struct("id", "place")).alias("first")
-        ), "surroundings",
+        found.groupBy("side", "outer").agg(F.min(place).alias("first"), F.max(place).alias("last")),
+        "surroundings",
     )
-    equal = found.join(kinds.where("n > 1").select("inner", "outer"), ["inner", "outer"])
+    equal = found.join(kinds.where("first <> last").select("side", "outer"), ["side", "outer"])
     # Of equal surroundings one stands for all when they are compared with others.
-    mixed = kinds.groupBy("inner").count().where("count > 1").drop("count")
+    mixed = kinds.groupBy("side").count().where("count > 1").drop("count")
+    on = lambda bit: F.collect_set(F.when(F.col("side").bitwiseAND(1) == bit, F.col("place")))
     open_places = (
-        kinds.join(mixed, "inner").select("first.*").groupBy("id")
-        .agg(F.collect_set("place").alias("places"))
+        kinds.join(mixed, "side").select("side", "first.*")
+        .groupBy("id").agg(on(0).alias("left"), on(1).alias("right"))
     )
     strings = stored(_strings(texts.join(open_places.hint("merge"), "id")), "strings")
     again = strings.groupBy("hash").count().where("count > 1").drop("count")
@@ -199,7 +211,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     row with a null id keeps its text.
     """
     spans = repeated_spans(docs, text, doc_id)
-    spans = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = stored(
+        spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans"
+    )
     names = [c for c in docs.columns if c not in ("kept", "n_bytes", "removed")]
     rows = docs.select(*names, F.col(doc_id).cast("long").alias("_id")).join(
         spans.withColumnRenamed("id", "_id").hint("merge"), "_id", "left"

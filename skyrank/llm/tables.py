@@ -11,11 +11,22 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+#: Makes Spark delete a query's shuffle files when the query ends, not when the driver
+#: collects its garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back.
 
-    Cuts the lineage, so a lost executor costs a reread and not a recomputation.
+    Cuts the lineage, so a lost executor costs a reread and not a recomputation,
+    and the shuffle files behind ``df`` can go.
     """
-    path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_folder(df.sparkSession, purpose)
+    before = spark.conf.get(CLEAN_UP, None)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(CLEAN_UP) if before is None else spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
