@@ -190,7 +190,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
         .groupBy("id").agg(on(0).alias("left"), on(1).alias("right"))
     )
     strings = stored(_strings(texts.join(open_places.hint("merge"), "id")), "strings")
-    again = strings.groupBy("hash").count().where("count > 1").drop("count")
+    again = stored(strings.groupBy("hash").count().where("count > 1").drop("count"), "again")
     return equal.select(
         "id", F.greatest(F.col("place") - OUTER[0], F.lit(0)).alias("start"),
         (F.col("place") + OUTER[1]).alias("end"),
@@ -212,7 +212,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     """
     spans = repeated_spans(docs, text, doc_id)
     spans = stored(
-        spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans"
+        # Start and length in one number: no range is as long as 1024 bytes.
+        spans.select("id", (F.shiftleft("start", 10) + F.col("end") - F.col("start")).alias("span"))
+        .groupBy("id").agg(F.collect_set("span").alias("spans")), "spans",
     )
     names = [c for c in docs.columns if c not in ("kept", "n_bytes", "removed")]
     rows = docs.select(*names, F.col(doc_id).cast("long").alias("_id")).join(
@@ -231,7 +233,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
                 data = (value or "").encode()
                 runs = []
                 if found.is_valid:
-                    starts, ends = (found.values.field(i).to_numpy() for i in (0, 1))
+                    spans = found.values.to_numpy()
+                    starts = spans >> 10
+                    ends = starts + (spans & 1023)
                     change = np.zeros(len(data) + 1, np.int64)
                     np.add.at(change, starts, 1)
                     np.add.at(change, np.minimum(ends, len(data)), -1)
