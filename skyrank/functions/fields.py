@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 NULL_TEXT = "\\N"
 
 # A whole number: an optional minus sign followed by ASCII digits only.
-WHOLE_INT_PATTERN = r"^-?[0-9]+$"
+WHOLE_INT_PATTERN = r"^-?[0-9]+\z"
 
 EQUIPMENT_TYPE = "array<struct<code:string>>"
 

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+
 
 def join_reference(
     large: DataFrame,
@@ -27,7 +29,13 @@ def join_reference(
     max_broadcast_rows: int = 1_000_000,
     salt_buckets: int = 32,
 ) -> DataFrame:
-    """``large`` joined to the static ``reference`` on ``on``, skew-safe either way."""
+    """``large`` joined to the static ``reference`` on ``on``, skew-safe either way.
+
+    ``how`` is one of ``JOIN_TYPES``: those that never return a reference row
+    by itself, so copying reference rows cannot change the result.
+    """
+    if how not in JOIN_TYPES:
+        raise ValueError(f"how must be one of {', '.join(JOIN_TYPES)}")
     keys = [on] if isinstance(on, str) else list(on)
     if reference.count() <= max_broadcast_rows:
         return large.join(F.broadcast(reference), keys, how)

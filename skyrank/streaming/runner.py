@@ -41,14 +41,14 @@ def state_partitions(spark: SparkSession, partitions: int | None):
         spark.conf.set(key, before)
 
 
-def run_batches(query: StreamingQuery, last_batch_id: int, timeout_seconds: float = 3600.0,
+def run_batches(query: StreamingQuery, last_batch_id: int, timeout_seconds: float | None = None,
                 poll_seconds: float = 0.05) -> None:
     """Wait until micro-batch ``last_batch_id`` has committed, then stop ``query``.
 
     Raises the query's error if it fails, and ``TimeoutError`` if the batch
-    is not reached in time.
+    is not reached within ``timeout_seconds``; by default there is no limit.
     """
-    deadline = time.monotonic() + timeout_seconds
+    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
     try:
         while True:
             error = query.exception()
@@ -58,8 +58,10 @@ def run_batches(query: StreamingQuery, last_batch_id: int, timeout_seconds: floa
             if progress is not None and progress["batchId"] >= last_batch_id:
                 return
             if not query.isActive:
+                if query.exception() is not None:  # it failed since the first look
+                    raise query.exception()
                 raise RuntimeError("streaming query stopped before reaching its last batch")
-            if time.monotonic() > deadline:
+            if deadline is not None and time.monotonic() > deadline:
                 raise TimeoutError(f"micro-batch {last_batch_id} not reached in time")
             time.sleep(poll_seconds)
     finally:
@@ -67,10 +69,11 @@ def run_batches(query: StreamingQuery, last_batch_id: int, timeout_seconds: floa
             query.stop()
 
 
-def run_available(query: StreamingQuery, timeout_seconds: float = 3600.0) -> None:
+def run_available(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for an ``availableNow`` query to finish, raising its error if it failed."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
         query.stop()
         raise TimeoutError("streaming query did not finish in time")
     error = query.exception()

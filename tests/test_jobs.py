@@ -19,19 +19,18 @@ from skyrank.streaming.windowed_top import windowed_top_n, write_top_n_per_micro
 from tests.conftest import data_dir, duck_rows, normalized_rows
 from tests.test_fields import raw_rows
 
-# Made-up route lines for the test: seven valid rows, then single-defect rows.
+# Made-up route lines: spelling variants of two airfields, and two lines with one defect each.
 VALID = [
-    "2B,410,AER,2965,KZN,2990,\\N,0,CR2",
-    "2B,\\N,ASF,2966,KZN,2990,Y,1,CR2",
-    "2B,410,ASF,\\N,MRV,2962,\\N,2,CR2 CR3",
-    "2B,410,AAAABBCEK,2968,KZN,2990,\\N,3,",
-    "2B,410,cek ,2968,OVB,\\N,\\N,4,CR2 CR4 CR5",
-    "2B,410,DME,4029,KZN,2990,Y,5,",
-    "2B,410,DME,4029,NBC,6969,\\N,6,CR2",
+    "K7,12,QAD,501,LUM,502,,0,J41",
+    "K7,\\N,qad ,\\N,VOS,503,Y,1,J41 D38",
+    "K7,12, Qad,501,ZIR,\\N,N,0,\\N",
+    "WX,9,VOS,503,QAD,501,\\N,2,",
+    "WX,9,vos,7,LUM,502,Y,0,D38",
+    "WX,,HELIPAD NORTH,,QAD,501,,0,H50",
 ]
 INVALID = [
-    "2B,410,AER,2965,KZN,2990,\\N,x,CR2",
-    ",410,AER,2965,KZN,2990,\\N,0,CR2",
+    "K7,12,QAD,501,LUM,502,,direct,J41",
+    '"",12,QAD,501,LUM,502,,0,J41',
 ]
 
 
@@ -49,7 +48,7 @@ def test_batch_job_writes_one_ordered_file(spark):
     assert len(files) == 1
     with open(files[0]) as f:
         lines = f.read().splitlines()
-    assert lines == ["ASF,2", "DME,2", "AAAABBCEK,1", "AER,1", "CEK,1"]
+    assert lines == ["QAD,3", "VOS,2", "HELIPAD NORTH,1"]
 
 
 @pytest.mark.parametrize("bad,field", [(INVALID[0], "stops"), (INVALID[1], "airline_code")])
@@ -69,7 +68,7 @@ def test_batch_job_quarantine(spark):
     ranking = batch_top_source_airports(
         spark, folder_with(VALID + INVALID), f"{work}/top", quarantine_path=f"{work}/bad"
     )
-    assert ranking.count() == 5
+    assert ranking.count() == 3
     bad = spark.read.csv(f"{work}/bad").collect()
     assert sorted(r[-1] for r in bad) == ["airline_code", "stops"]
 

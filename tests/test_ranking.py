@@ -15,18 +15,18 @@ from skyrank.operators.ranking import count_by, nest_ranking, top_n, top_n_per_g
 from skyrank.plans.rankings import top_airports, top_destinations_per_source
 from tests.test_fields import raw_rows
 
-# Twelve made-up routes; each code appears with and without an id, and B and C share id 2.
-PAIRS = [("A", "A")] * 2 + [("A", "C")] + [("B", "A")] * 2 + [("B", "B")] * 2 + \
-        [("C", "A")] * 3 + [("C", "B")] * 2
-IDS = {"A": [None, "1"], "B": ["2", None], "C": ["2", None]}
+# Made-up traffic between four airfields: how often each pair is flown.
+FLOWN = {("QAD", "LUM"): 4, ("QAD", "VOS"): 2, ("LUM", "QAD"): 3, ("VOS", "LUM"): 3,
+         ("VOS", "QAD"): 1, ("ZIR", "LUM"): 1}
 
 
-def twelve_routes(spark):
-    rows = []
-    for i, (src, dst) in enumerate(PAIRS):
-        rows.append((i, "A", None, src, IDS[src][i % 2], dst, IDS[dst][(i + 1) % 2],
-                     None, "0", None))
-    return raw_rows(spark, rows)
+def flown_routes(spark):
+    """One row per flight; every other one lacks the airport ids."""
+    flights = [pair for pair, times in FLOWN.items() for _ in range(times)]
+    return raw_rows(spark, [
+        (i, "K7", None, src, str(len(src) + i) if i % 2 else None, dst, None, None, "0", None)
+        for i, (src, dst) in enumerate(flights)
+    ])
 
 
 def ranking(df, key="airportCode"):
@@ -34,10 +34,12 @@ def ranking(df, key="airportCode"):
 
 
 def test_top_three_sources_and_destinations(spark):
-    routes = twelve_routes(spark)
-    assert ranking(top_airports(routes, 3, "source")) == [("C", 5, 1), ("B", 4, 2), ("A", 3, 3)]
+    routes = flown_routes(spark)
+    assert ranking(top_airports(routes, 3, "source")) == [
+        ("QAD", 6, 1), ("VOS", 4, 2), ("LUM", 3, 3),
+    ]
     assert ranking(top_airports(routes, 3, "destination")) == [
-        ("A", 7, 1), ("B", 4, 2), ("C", 1, 3),
+        ("LUM", 8, 1), ("QAD", 4, 2), ("VOS", 2, 3),
     ]
 
 
@@ -91,7 +93,7 @@ def plan_text(df) -> str:
 
 
 def test_plans_stay_in_the_jvm_and_use_bounded_top_n(spark):
-    routes = twelve_routes(spark)
+    routes = flown_routes(spark)
     flat = plan_text(top_airports(routes, 3))
     assert "TakeOrderedAndProject" in flat
     python_nodes = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -106,9 +108,9 @@ def test_top_by_any_key(spark):
 
     from skyrank.plans.rankings import top_by
 
-    routes = twelve_routes(spark)
+    routes = flown_routes(spark)
     key = {"route": lambda c: F.concat_ws(">", c["source_code"], c["destination_code"])}
     got = ranking(top_by(routes, key, 2), key="route")
-    counts = Counter(f"{s}>{d}" for s, d in PAIRS)
+    counts = {f"{s}>{d}": times for (s, d), times in FLOWN.items()}
     best = sorted(counts.items(), key=lambda kc: (-kc[1], kc[0]))[:2]
     assert got == [(k, c, i + 1) for i, (k, c) in enumerate(best)]

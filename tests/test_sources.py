@@ -11,20 +11,19 @@ import pytest
 
 from skyrank.plans.quality import feed_file_quality
 from skyrank.sources.avro_schema import avro_schema_fields, struct_type_of
-from skyrank.sources.route_csv import parse_route_line, read_route_csv
+from skyrank.sources.route_csv import field_count, parse_route_line, read_route_csv
 from skyrank.sources.tables import feed_lines, route_schemas
 from tests.conftest import data_dir
 
-# Made-up feed lines for the test, with the usual defects.
+# Made-up feed lines, one for each way a line can look.
 LINES = [
-    "2B,410,AER,2965,KZN,2990,,0,CR2",
-    "2B,\\N,ASF,2966,KZN,2990,Y,1,CR2",
-    "2B,410,ASF,\\N,MRV,2962,,2,CR2 CR3",
+    "K7,12,QAD,501,LUM,502,,0,J41",
+    'K7,12,"Field, East",501,LUM,502,Y,1,"J41, leased"',
     "",
-    '"2B",410," A,B ",2968,KZN,2990,,3,"CR2, note"',
-    "2B,410,CEK,2968,OVB,\\N,,4",
-    "2B,1.5,DME,4029,KZN,3000000000,Y,x,,extra",
-    "2B,410,DME",
+    'K7,"",VOS,"",LUM,502,"",3,""',
+    "K7,12,ZIR,501,LUM,\\N,,4",
+    "K7,2.5,TAB,501,LUM,9999999999,Y,few,,tenth",
+    "K7,12,CUT",
 ]
 
 
@@ -36,19 +35,21 @@ def write_file(lines) -> str:
 
 
 def test_read_route_csv(spark):
-    rows = read_route_csv(spark, write_file(LINES)).collect()
-    assert len(rows) == 7
-    by_code = {r["sourceAirport"]: r for r in rows}
-    assert by_code["AER"]["codeShare"] is None and by_code["AER"]["stops"] == 0
-    assert by_code["ASF"]["airlineID"] is None or by_code["ASF"]["sourceAirportID"] is None
-    assert by_code[" A,B "]["airlineCode"] == "2B"
-    assert by_code[" A,B "]["equipment"] == "CR2, note"
-    assert by_code["CEK"]["equipment"] is None and by_code["CEK"]["destinationAirportID"] is None
-    dme = [r for r in rows if r["sourceAirport"] == "DME"]
-    odd = [r for r in dme if r["airlineID"] is None and r["stops"] is None]
-    assert odd and odd[0]["destinationAirportID"] is None and odd[0]["equipment"] is None
-    short = [r for r in dme if r["destinationAirport"] is None]
-    assert short and short[0]["stops"] is None
+    rows = {r["sourceAirport"]: r for r in read_route_csv(spark, write_file(LINES)).collect()}
+    assert set(rows) == {"QAD", "Field, East", "VOS", "ZIR", "TAB", "CUT"}
+    assert rows["QAD"]["codeShare"] is None and rows["QAD"]["stops"] == 0
+    assert rows["Field, East"]["equipment"] == "J41, leased"
+    quoted_empty = [rows["VOS"][c] for c in ("airlineID", "sourceAirportID", "codeShare", "equipment")]
+    assert quoted_empty == [None] * 4
+    assert rows["ZIR"]["equipment"] is None and rows["ZIR"]["destinationAirportID"] is None
+    unreadable = [rows["TAB"][c] for c in ("airlineID", "destinationAirportID", "stops", "equipment")]
+    assert unreadable == [None] * 4
+    assert rows["CUT"]["destinationAirport"] is None and rows["CUT"]["stops"] is None
+
+
+def test_only_a_quote_that_opens_a_field_quotes_it(spark):
+    lines = spark.createDataFrame([('A"B,"C",1',), ('"A,B",C',), ('A"B,C"D,E',)], "line string")
+    assert [r[0] for r in lines.select(field_count("line")).collect()] == [3, 2, 3]
 
 
 def python_parse(line):
@@ -88,7 +89,7 @@ def test_parse_route_line_matches_file_scan(spark):
     parsed = sorted((tuple(r) for r in df.select(parse_route_line("line").alias("p"))
                      .select("p.*").collect()), key=repr)
     raw = spark.read.schema(",".join(f"c{i} string" for i in range(9))).options(
-        nullValue="\\N", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+        nullValue="\\N", emptyValue="\\N", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
     ).csv(write_file(LINES))
     assert parsed == sorted((tuple(r) for r in raw.collect()), key=repr)
 
@@ -110,35 +111,38 @@ def test_registry_accepts_and_rejects(spark):
 
 
 def test_registry_field_types(spark):
-    # Made-up schema texts for the test.
+    # Made-up registry entries: one layout that loads, then one for each reason to refuse.
+    def record(fields):
+        return '{"type": "record", "name": "Gate", "fields": [' + fields + "]}"
+
+    gate = '{"name": "gate", "type": "string"}'
     texts = [
-        (1, '/* a "quoted" comment */ {"type": "record", "name": "R", "aliases": ["S"], '
-            '"fields": [{"name": "str", "type": "string"}, {"name": "num", "type": "int"}, '
-            '{"name": "numLong", "type": "long"}, {"name": "opt", "type": ["null", "double"]}, '
-            '{"name": "url", "type": "string", "doc": "see /* not a comment */"}]}'),
-        (2, '{"type": "record", "name": "R", "fields": [{"name": "a", "type": "strin"}, '
-            '{"name": "b", "type": "fixed"}]}'),
-        (3, '{"type": "array", "items": "string"}'),
-        (4, '{"type": "record", "name": "R", "fields": [{"name": "a", "type": "int"'),
-        (5, '{"type": "record", "name": "R", "fields": [{"name": "m", '
-            '"type": {"type": "map", "values": "int"}}]}'),
-        (6, '{"type": "record", "name": "R", "fields": [{"name": "u", '
-            '"type": ["null", "int", "string"]}]}'),
+        '/* kept by "ops" */ ' + record(
+            gate + ', {"name": "level", "type": "int"}, {"name": "opened", "type": "long"}, '
+            '{"name": "width", "type": ["null", "double"]}, '
+            '{"name": "note", "type": "string", "doc": "free text /* any */"}'),
+        record('{"name": "gate", "type": "text"}'),
+        '{"type": "enum", "name": "Gate", "symbols": ["A1"]}',
+        record(gate)[:-2],
+        record('{"name": "seats", "type": {"type": "array", "items": "int"}}'),
+        record('{"name": "level", "type": ["null", "int", "long"]}'),
+        record(gate) + " trailing",
+        record(gate) + ", " + record(gate),
+        record(gate).replace('"', "'"),
     ]
-    df = spark.createDataFrame(texts, "schema_id int, avsc string")
+    df = spark.createDataFrame(list(enumerate(texts, 1)), "schema_id int, avsc string")
     fields = avro_schema_fields(df)
     rows = sorted(tuple(r) for r in fields.collect())
     assert rows[:5] == [
-        (1, True, 1, "str", "string", False),
-        (1, True, 2, "num", "int", False),
-        (1, True, 3, "numLong", "bigint", False),
-        (1, True, 4, "opt", "double", True),
-        (1, True, 5, "url", "string", False),
+        (1, True, 1, "gate", "string", False),
+        (1, True, 2, "level", "int", False),
+        (1, True, 3, "opened", "bigint", False),
+        (1, True, 4, "width", "double", True),
+        (1, True, 5, "note", "string", False),
     ]
-    assert rows[5:] == [(i, False, None, None, None, None) for i in range(2, 7)]
-    schema = struct_type_of(fields, 1)
-    assert schema.simpleString() == (
-        "struct<str:string,num:int,numLong:bigint,opt:double,url:string>"
+    assert rows[5:] == [(i, False, None, None, None, None) for i in range(2, len(texts) + 1)]
+    assert struct_type_of(fields, 1).simpleString() == (
+        "struct<gate:string,level:int,opened:bigint,width:double,note:string>"
     )
 
 
@@ -150,20 +154,22 @@ def test_quoted_fields_keep_spaces(spark):
 def test_schema_file_loads_and_rejects(spark):
     from skyrank.sources.avro_schema import schema_from_avsc_file
 
-    # Made-up schema files for the test: one valid with an alias, one invalid.
-    good = tempfile.mkdtemp(prefix="skyrank-avsc-")
-    with open(os.path.join(good, "correct.avsc"), "w") as f:
-        f.write('/*\n * see http://example.invalid/a*b\n */\n{"type": "record", "name": "T", '
-                '"aliases": ["U"], "fields": [{"name": "str", "type": "string"}, '
-                '{"name": "num", "type": "int"}, {"name": "numLong", "type": "long"}]}\n')
-    schema = schema_from_avsc_file(spark, good)
-    assert schema.simpleString() == "struct<str:string,num:int,numLong:bigint>"
-    bad = tempfile.mkdtemp(prefix="skyrank-avsc-")
-    with open(os.path.join(bad, "incorrect.avsc"), "w") as f:
-        f.write('{"type": "record", "name": "T", "fields": [{"name": "str", "type": "strng"}, '
-                '{"name": "num", "type": "fixed"}]}\n')
+    # Made-up schema files: a layout under a comment, and one with a type that does not exist.
+    layouts = {
+        "stand": '/* stands */ {"type": "record", "name": "Stand", "fields": '
+                 '[{"name": "code", "type": "string"}, {"name": "heavy", "type": "boolean"}]}',
+        "broken": '{"type": "record", "name": "Stand", "fields": '
+                  '[{"name": "code", "type": "letters"}]}',
+    }
+    folders = {}
+    for name, text in layouts.items():
+        folders[name] = tempfile.mkdtemp(prefix="skyrank-avsc-")
+        with open(os.path.join(folders[name], f"{name}.avsc"), "w") as f:
+            f.write(text)
+    schema = schema_from_avsc_file(spark, folders["stand"])
+    assert schema.simpleString() == "struct<code:string,heavy:boolean>"
     with pytest.raises(ValueError):
-        schema_from_avsc_file(spark, bad)
+        schema_from_avsc_file(spark, folders["broken"])
 
 
 def python_schema_fields(schema_id, text):
