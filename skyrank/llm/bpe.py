@@ -110,7 +110,7 @@ class Vocabulary:
             u if u.isascii() and u.isprintable() else "".join(BYTE_LETTERS[b] for b in u.encode())
             for u in units
         ]
-        sizes = np.array([len(u) for u in lettered])
+        sizes = np.array([len(u) for u in lettered], np.int64)
         out = [b""] * len(units)
         for width in (8, 16, 32, SHORT):
             chosen = np.flatnonzero((sizes <= width) & (sizes > (width // 2 if width > 8 else 0)))
@@ -265,7 +265,7 @@ class Lexicon:
     def find(self, words: list[str]) -> list[bytes | None]:
         """Each word's ids as 32-bit integers, or None if it is not in the lexicon."""
         coded = [w.encode() for w in words]
-        sizes = np.array([len(w) for w in coded])
+        sizes = np.array([len(w) for w in coded], np.int64)
         first = np.cumsum(sizes) - sizes
         text = np.frombuffer(b"".join(coded), np.uint8).astype(np.int32)
         state, place = np.full(len(words), self.root, np.int32), np.zeros(len(words), np.int64)
