@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from skyrank.session import work_folder
 
 
+#: Rows that Python workers get at a time.  Texts are long, and Spark's default of 10,000
+#: rows takes a worker and its executor hundreds of megabytes.
+BATCH = ("spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000")
+
+
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A table of the corpus; makes the session hand out small batches unless it has its own size."""
+    setting, default, small = BATCH
+    if spark.conf.get(setting) == default:
+        spark.conf.set(setting, small)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
