@@ -25,6 +25,7 @@ from skyrank.llm.tables import read_table
 SAMPLE = (1500, 2500)
 THRESHOLD = 0.3
 RANK = 32
+POWER_STEPS = 20
 NEIGHBOURS = 7
 SHARPNESS = 8
 SHAPE_TERMS = 2048
@@ -74,8 +75,8 @@ class NeighbourVote:
     def fit(cls, terms: np.ndarray, labels: np.ndarray) -> NeighbourVote:
         """Needs at least one row; with one label only, every score is that label."""
         idf = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))) + 1
-        _, _, axes = np.linalg.svd(terms * idf, full_matrices=False)
-        projection = (idf[:, None] * axes[:RANK].T).astype(np.float32)
+        idf = idf.astype(np.float32)[:, None]
+        projection = idf * _main_axes(terms, idf)
         return cls(projection, _unit(terms @ projection), labels.astype(np.float32))
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
@@ -87,6 +88,19 @@ class NeighbourVote:
         return np.clip((votes * self.labels[nearest]).sum(1) / votes.sum(1), 0, 1)
 
 
+def _main_axes(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The first RANK right singular vectors of the weighted terms, as columns.
+
+    Repeated multiplication turns random vectors towards them, which takes a few
+    megabytes where a full decomposition takes several copies of the matrix.
+    """
+    axes = np.random.default_rng(0).standard_normal((len(idf), 2 * RANK), np.float32)
+    for _ in range(POWER_STEPS):
+        axes, _ = np.linalg.qr(idf * (terms.T @ (terms @ (idf * axes))))
+    _, _, turn = np.linalg.svd(terms @ (idf * axes), full_matrices=False)
+    return axes @ turn[:RANK].T
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
