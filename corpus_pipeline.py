@@ -35,9 +35,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, with a digest of what they decode to."""
+    """Token ids of every text, with a digest of what they decode to.
+
+    The ids are stored before they are decoded, so that a core never runs the
+    Python workers of both steps at once.
+    """
     path = bpe.vocabulary_path()
-    encoded = bpe.encode(docs, path).select("doc_id", "lang", "source", "ids")
+    encoded = stored(bpe.encode(docs, path).select("doc_id", "lang", "source", "ids"), "ids")
     return bpe.decode(encoded, path).select(
         "doc_id", "lang", "source", "ids",
         F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"),
