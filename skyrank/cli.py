@@ -64,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         batch_top_source_airports(spark, args.input, args.output, args.top, args.quarantine)
         return
     raw = with_file_order(read_route_text(spark, args.input))
-    query = replay_windowed_top_source_airports(
+    replay_windowed_top_source_airports(
         spark, raw, args.output, args.checkpoint,
         n=args.top,
         rate=args.rows_per_second,
@@ -79,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         bounded=args.bounded,
     )
     if not args.bounded:
-        query.awaitTermination()
+        spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

@@ -1,14 +1,9 @@
 """Approximate frequency and cardinality with bounded memory.
 
-``frequent_items`` is a distributed Misra-Gries summary.  Each task folds its
-rows, one Arrow batch at a time (``mapInArrow``), into at most ``capacity``
-counters; when the counters overflow, every counter is reduced by the
-(capacity+1)-th largest value and the non-positive ones are dropped.  Each per-task summary
-undercounts a key by at most (task rows)/(capacity+1), so the sum of all
-summaries, taken with one small aggregation, undercounts by at most
-N/(capacity+1) and never overcounts.  Only ``capacity`` keys per task cross
-the shuffle, however many distinct keys the input holds, and a hot key is
-just one counter.
+``frequent_items`` keeps at most ``capacity`` counters per task
+(``approx_top_k``, a DataSketches frequent-items sketch).  Only these sketches
+cross the shuffle, however many distinct keys the input holds, and a hot key
+is just one counter.
 
 ``approx_distinct`` is a DataSketches HyperLogLog sketch (``hll_sketch_agg``):
 it counts exactly while a group holds few distinct values, then switches to
@@ -19,63 +14,29 @@ sketches are combined after the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DEFAULT_CAPACITY = 10_000
 
-def _summarize(key: str, capacity: int):
-    # Built as a closure with no references to this package's module-level
-    # names, so Python workers can run it without importing the package.
-    # Counting, merging and truncation run in Arrow's C++ kernels.
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def combine(tables):
-            grouped = pa.concat_tables(tables).group_by(key).aggregate([("count", "sum")])
-            return pa.table({key: grouped.column(key), "count": grouped.column("count_sum")})
-
-        def truncate(table):
-            if table.num_rows <= capacity:
-                return table
-            order = pc.select_k_unstable(table, capacity + 1, [("count", "descending")])
-            threshold = pc.min(pc.take(table.column("count"), order))
-            reduced = pc.subtract(table.column("count"), threshold)
-            keep = pc.greater(reduced, 0)
-            return pa.table(
-                {key: pc.filter(table.column(key), keep), "count": pc.filter(reduced, keep)}
-            )
-
-        parts, pending = [], 0
-        for batch in batches:
-            counts = pc.value_counts(batch.column(0).drop_null())
-            parts.append(
-                pa.table({key: counts.field("values"),
-                          "count": counts.field("counts").cast(pa.int64())})
-            )
-            pending += len(counts)
-            if pending > 4 * capacity:
-                parts = [truncate(combine(parts))]
-                pending = parts[0].num_rows
-        if parts:
-            yield from truncate(combine(parts)).to_batches()
-
-    return summarize
 
+def frequent(key: str, capacity: int = DEFAULT_CAPACITY) -> Column:
+    """Aggregate: the frequent values of ``key``, null among them, as ``array<struct<item, count>>``.
 
-def frequent_items(df: DataFrame, key: str, capacity: int = 2000) -> DataFrame:
-    """Estimated counts of the frequent values of string column ``key``.
-
-    Every value whose true count exceeds N/(capacity+1) is present; each
-    estimate lies in [true - N/(capacity+1), true].  Null keys are ignored.
+    Of N rows, every value with more than 2.7 N / ``capacity`` rows is there,
+    and each count is at most that far from the true one.  Counts are exact
+    while there are no more than ``capacity`` values.
     """
     if capacity <= 0:
         raise ValueError("capacity must be positive")
-    summaries = df.select(key).mapInArrow(
-        _summarize(key, capacity), schema=f"`{key}` string, count bigint"
-    )
-    return summaries.groupBy(key).agg(F.sum("count").cast("bigint").alias("count"))
+    # All counters are returned, so that callers can order ties themselves.
+    return F.expr(f"approx_top_k(`{key}`, {int(capacity)}, {int(capacity)})")
+
+
+def frequent_items(df: DataFrame, key: str, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """Estimated counts of the frequent values of column ``key`` (see ``frequent``), nulls left out."""
+    items = df.where(F.col(key).isNotNull()).agg(frequent(key, capacity).alias("items"))
+    return items.select(F.inline("items").alias(key, "count"))
 
 
 def approx_distinct(col: str | Column, lg_config_k: int = 14) -> Column:

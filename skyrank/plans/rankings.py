@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrank.operators.ranking import count_by, top_n, top_n_per_group
-from skyrank.operators.sketches import frequent_items
+from skyrank.operators.sketches import DEFAULT_CAPACITY, frequent_items
 from skyrank.plans.routes import (
     ROUTE_LINES,
     VALID_ROUTES_SQL,
@@ -157,12 +157,12 @@ def stops_distribution(raw: DataFrame) -> DataFrame:
     return routes.groupBy("stops").agg(F.count(F.lit(1)).alias("routes"))
 
 
-def approx_top_source_airports(raw: DataFrame, n: int = 10, capacity: int = 2000) -> DataFrame:
+def approx_top_source_airports(raw: DataFrame, n: int = 10,
+                               capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Approximate ``n`` busiest source airports with ``capacity`` counters per task.
 
-    Estimates undercount by at most (valid records)/(capacity+1); with the
-    default of 2,000 counters that is under 0.05% of the valid records, and
-    only 2,000 keys per task are shuffled however many codes the input has.
+    With the default capacity estimates are at most 0.03% of the valid records
+    off, and only the counters are shuffled however many codes the input has.
     """
     routes = valid_routes(raw, "source_code")
     estimates = frequent_items(routes, "source_code", capacity).withColumnRenamed(

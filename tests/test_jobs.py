@@ -213,7 +213,7 @@ def test_top_n_per_micro_batch_ranks_each_batch_alone(spark):
     )
     query = write_top_n_per_micro_batch(
         stream, "ts", "k", "2 seconds", "1 second", f"{work}/out", f"{work}/ckpt", n=2,
-        key_name="k", trigger_seconds=0,
+        key_name="k", trigger={"processingTime": "0 seconds"},
     )
     run_batches(query, 3)
     got = sorted(
