@@ -8,6 +8,9 @@
         [--rows-per-second 100] [--window-seconds 2] [--slide-seconds 1] [--top 10] \\
         [--quarantine /lake/bad-routes] [--bounded]
 
+Both take ``--schema FILE``, an Avro record schema, for files whose columns
+are laid out differently.
+
 ``batch`` writes the ten (``--top``) busiest source airports of the route
 files as one headerless CSV file.  Without ``--quarantine`` one invalid line
 fails the job and the output is left as it was.
@@ -29,6 +32,7 @@ from pyspark.sql import SparkSession
 
 from skyrank.plans.batch import batch_top_source_airports
 from skyrank.plans.routes import ROUTE_FILES
+from skyrank.sources.avro_schema import schema_from_text
 from skyrank.sources.route_csv import read_route_text, with_file_order
 from skyrank.streaming.jobs import replay_windowed_top_source_airports
 
@@ -42,6 +46,7 @@ def parser() -> argparse.ArgumentParser:
     batch.add_argument("--output", required=True, help="output folder (replaced)")
     batch.add_argument("--top", type=int, default=10)
     batch.add_argument("--quarantine", help="folder for invalid lines instead of failing")
+    batch.add_argument("--schema", help="Avro schema file with the column layout of the route files")
 
     stream = commands.add_parser("stream", help="replayed top source airports per window")
     stream.add_argument("--input", required=True, help="folder or file of route files")
@@ -52,6 +57,7 @@ def parser() -> argparse.ArgumentParser:
     stream.add_argument("--slide-seconds", type=int, default=1)
     stream.add_argument("--top", type=int, default=10)
     stream.add_argument("--quarantine", help="table for invalid lines instead of failing")
+    stream.add_argument("--schema", help="Avro schema file with the column layout of the route files")
     stream.add_argument("--partitions", type=int, help="state partitions of a new query")
     stream.add_argument("--bounded", action="store_true", help="stop after the last window")
     return top
@@ -60,10 +66,14 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"skyrank-{args.command}").getOrCreate()
+    text = spark.read.text(args.schema, wholetext=True).first()[0] if args.schema else None
     if args.command == "batch":
-        batch_top_source_airports(spark, args.input, args.output, args.top, args.quarantine)
+        batch_top_source_airports(
+            spark, args.input, args.output, args.top, args.quarantine, text
+        )
         return
-    raw = with_file_order(read_route_text(spark, args.input))
+    schema = schema_from_text(spark, text) if text is not None else None
+    raw = with_file_order(read_route_text(spark, args.input, schema))
     replay_windowed_top_source_airports(
         spark, raw, args.output, args.checkpoint,
         n=args.top,
