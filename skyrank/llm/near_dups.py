@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,12 @@ SIMILARITY = 0.8
 SKETCH_SIZE = 2
 SKETCHES = 12
 ROWS = 1024
+#: Members of a bucket that are centres in its first turn; every turn takes so many times more.
+TURN = 8
+#: Members of a bucket that meet its centres in one task.
+BLOCK = 1000
+#: 64-bit numbers in a text's parities.
+PARITIES = 16
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,6 +101,16 @@ def order_sketches(labelled: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(labelled: np.ndarray) -> np.ndarray:
+    """For each value of the low bits, whether an odd number of shingles has it.
+
+    Every shingle that only one of two texts holds changes one bit, so the texts
+    differ in at least as many shingles as their parities differ in bits.
+    """
+    bits = np.bincount((labelled % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Shingles that an alignment within a band matches, as a share of all; 0 if below 0.8 for sure.
 
@@ -123,25 +141,29 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """Each row's word-sequence digest ``same`` and its sketches, for columns ``id, text``."""
+    """Each row's word-sequence digest ``same``, sketches, shingle count and parities, for ``id, text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
-                same, sketches = [], []
+                same, sketches, lengths, bits = [], [], [], []
                 for words in word_hashes(part["text"]):
                     own = words * (np.arange(len(words), dtype=np.uint64) * _MIX + np.uint64(1))
                     low, high = _mix(own).sum(dtype=np.uint64), _mix(own + _MIX).sum(dtype=np.uint64)
                     same.append(f"{low:x}.{high:x}.{len(words)}")
-                    found = order_sketches(shingles(words)) if len(words) else words
+                    labelled = shingles(words)
+                    found = order_sketches(labelled) if len(words) else words
                     sketches.append(found.astype(np.int64))
+                    lengths.append(len(labelled))
+                    bits.append(parities(labelled))
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array(same), pa.array(sketches, pa.list_(pa.int64()))],
-                    ["id", "same", "sketches"],
+                    [part["id"], pa.array(same), pa.array(sketches, pa.list_(pa.int64())),
+                     pa.array(lengths, pa.int64()), pa.array(bits, pa.list_(pa.int64()))],
+                    ["id", "same", "sketches", "length", "bits"],
                 )
 
-    return docs.mapInArrow(run, "id long, same string, sketches array<long>")
+    return docs.mapInArrow(run, "id long, same string, sketches array<long>, length long, bits array<long>")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -168,6 +190,62 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``members`` of buckets that hold several classes, each with the ``root`` of its class.
+
+    ``n`` is the size of the bucket, and ``main`` tells the members of its largest class.
+    """
+    members = (
+        members.select("sketch", "first").join(roots, F.col("first") == F.col("node"), "left")
+        .select("sketch", "first", F.coalesce("root", "first").alias("root"))
+    )
+    buckets = (
+        members.groupBy("sketch", "root").agg(F.count("*").alias("n"))
+        .groupBy("sketch").agg(
+            F.sum("n").alias("n"), F.max_by("root", "n").alias("largest"),
+            F.count("*").alias("classes"),
+        ).where("classes > 1")
+    )
+    return stored(
+        members.join(buckets, "sketch").select(
+            "sketch", "first", "root", "n", (F.col("root") == F.col("largest")).alias("main")
+        ), "open",
+    )
+
+
+def _turn(members: DataFrame, marks: DataFrame, low: int, high: int) -> DataFrame:
+    """Pairs ``a, b`` of different classes in a bucket, one of them among its centres ``low`` to ``high``.
+
+    Two members of the largest class are never apart, so they do not meet.
+    Pairs whose lengths or parities, the ``marks``, rule out a similarity of 0.8
+    are left out.
+    """
+    members = members.join(marks, "first").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+    centres = (
+        members.where(F.pmod(F.xxhash64("first", "sketch"), "n").between(low, high - 1))
+        .withColumn("of_main", F.explode(F.expr("if(main, array(false), array(false, true))")))
+        .select(
+            "sketch", F.col("of_main").alias("main"), F.col("first").alias("centre"),
+            F.col("root").alias("centre_root"), F.col("length").alias("centre_length"),
+            F.col("bits").alias("centre_bits"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+        )
+    )
+    differing = reduce(add, [
+        F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("centre_bits")[i])) for i in range(PARITIES)
+    ])
+    total = F.col("length") + F.col("centre_length")
+    most = total * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    return (
+        members.withColumn("block", F.pmod(F.xxhash64("first"), "blocks"))
+        .join(centres, ["sketch", "main", "block"])
+        .where(F.col("root") != F.col("centre_root"))
+        .where((F.abs(F.col("length") - F.col("centre_length")) <= most) & (differing <= most))
+        .select(F.greatest("first", "centre").alias("a"), F.least("first", "centre").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id``, ``class_id``, ``class_size`` and ``kept`` for every row of ``docs``.
 
@@ -177,10 +255,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     share its class.  Rows with a null id form no class: they come back with a
     null ``class_id`` and are kept.
 
-    In each bucket of equal sketches every text is compared with the smallest
-    id of the bucket.  A first pass compares each text with the smallest of its
-    centres only, which joins large groups at little cost; a second one compares
-    all pairs of text and centre that are still apart.
+    All texts in a bucket of equal sketches are compared unless they are in one
+    class already.  A first pass compares each text with the smallest of its
+    centres only, the smallest ids of its buckets, which joins large groups at
+    little cost; a second one compares all pairs of text and centre that are
+    still apart.  Then the other members of a bucket take turns as centres, a
+    few at first and more each time, until all have been.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     known = rows.where("id is not null")
@@ -213,6 +293,21 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     links = links.unionByName(stored(_verified(apart, texts), "links"))
     roots = connected_components(links)
 
+    # Rows that repeat an id may differ in text; the one compared is any of them.
+    marks = sketched.select(F.col("id").alias("first"), "length", "bits").dropDuplicates(["first"])
+    members, compared, low, high = keys, pairs, 0, TURN
+    while True:
+        members = _open_buckets(members, roots)
+        if (members.agg(F.max("n")).first()[0] or 0) <= low:
+            break
+        apart = stored(_turn(members, marks, low, high).join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = compared.unionByName(apart)
+        found = stored(_verified(apart, texts), "links")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            roots = connected_components(links)
+        low, high = high, high * TURN
+
     classes = (
         firsts.select("same", "first").join(roots, F.col("first") == F.col("node"), "left")
         .select("same", F.coalesce("root", "first").alias("class_id"))

@@ -52,6 +52,20 @@ def test_near_duplicate_classes(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_duplicates_meet_when_their_original_has_the_largest_id(spark):
+    """Copies edited in different places are similar to their original, but not to each other."""
+    original = words(6, 600)
+    texts = []
+    for copy in range(40):
+        edited = list(original)
+        for at in random.Random(copy).sample(range(0, 600, 5), 10):
+            edited[at] = f"edit{copy}"
+        texts.append(edited)
+    rows = [(i, " ".join(t), None) for i, t in enumerate([*texts, original])]
+    found = near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: 0 for i in range(41)}
+
+
 def brute_force_removed(texts: dict) -> dict:
     """Bytes to remove in each text, by a table of all strings."""
     places = {}
