@@ -178,10 +178,10 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
 
     place = F.struct("id", "place")
     kinds = stored(
-        found.groupBy("side", "outer").agg(F.min(place).alias("first"), F.max(place).alias("last")),
+        found.groupBy("side", "outer").agg(F.min(place).alias("first"), F.count("*").alias("n")),
         "surroundings",
     )
-    equal = found.join(kinds.where("first <> last").select("side", "outer"), ["side", "outer"])
+    equal = found.join(kinds.where("n > 1").select("side", "outer"), ["side", "outer"])
     # Of equal surroundings one stands for all when they are compared with others.
     mixed = kinds.groupBy("side").count().where("count > 1").drop("count")
     on = lambda bit: F.collect_set(F.when(F.col("side").bitwiseAND(1) == bit, F.col("place")))

@@ -99,3 +99,9 @@ def test_repeated_strings(spark):
         assert mine == gone.get(row.doc_id, set())
         assert bytes(row.kept) == bytes(b for i, b in enumerate(data) if i not in mine)
     assert remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_rows_that_repeat_id_and_text_are_copies(spark):
+    rows = [(1, " ".join(words(20, 90)), None)] * 2 + [(2, " ".join(words(21, 90)), None)]
+    found = remove_repeats(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, len(r.kept)) for r in found) == [(1, 0), (1, 0), (2, len(rows[2][1]))]
