@@ -25,17 +25,18 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back.
 
     Cuts the lineage, so a lost executor costs a reread and not a recomputation,
-    and the shuffle files behind ``df`` can go.
+    and the shuffle files behind ``df`` can go.  Readers that filter by a column
+    of ``partition_by`` read only its files.
     """
     spark, path = df.sparkSession, work_folder(df.sparkSession, purpose)
     before = spark.conf.get(CLEAN_UP, None)
     spark.conf.set(CLEAN_UP, "true")
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.unset(CLEAN_UP) if before is None else spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
