@@ -27,7 +27,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrank.llm.tables import read_table
+from skyrank.llm.tables import read_table, stored
 from skyrank.session import work_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -328,9 +328,11 @@ class Encoder(dict):
 
 
 def frequent_words(docs: DataFrame, text: str, count: int) -> list[str]:
-    """The ``count`` most frequent words of all texts, counted in Spark.
+    """The most frequent words of all texts, ``count`` at most, by descending frequency.
 
-    Each task counts its own words before the shuffle.
+    Each task counts its own words before the shuffle.  How many words there are of
+    each order of frequency then tells from which one on they number ``count`` at
+    most, so no task gathers more.  Words found once are never among them.
     """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -345,10 +347,20 @@ def frequent_words(docs: DataFrame, text: str, count: int) -> list[str]:
     rows = (
         docs.select(text).mapInArrow(counts, "word string, n long")
         .groupBy("word").agg(F.sum("n").alias("n"))
-        .where("word <> '' and length(word) < 64")
-        .orderBy(F.desc("n"), "word").limit(count)
+        .where("word <> '' and length(word) < 64 and n > 1")
     )
-    return [row.word for row in rows.select("word").toLocalIterator()]
+    # Orders of frequency 5% apart: under a thousand at every size of corpus.
+    counted = stored(rows.withColumn("order", F.floor(F.log("n") * 20)), "words")
+    least, total = None, 0
+    for row in sorted(counted.groupBy("order").count().collect(), key=lambda row: -row["order"]):
+        total += row["count"]
+        if total > count:
+            break
+        least = row["order"]
+    if least is None:
+        return []
+    frequent = counted.where(F.col("order") >= least).select("word", "n").collect()
+    return [row["word"] for row in sorted(frequent, key=lambda row: (-row["n"], row["word"]))]
 
 
 def share_lexicon(spark: SparkSession, vocabulary: Vocabulary, words: list[str]) -> str:

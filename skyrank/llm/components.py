@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyrank.session import checkpoint_root
+from skyrank.llm.tables import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,11 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the smallest.  Each path halves, so the rounds grow with the logarithm of
     the longest path.  Only sums reach the driver.  Nodes are never null.
     """
-    checkpoint_root(edges.sparkSession)
-    links = (
+    links = stored(
         edges.where("a <> b")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct().checkpoint()
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components"
     )
     state = None
     while True:
@@ -31,10 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         )
         least = links.groupBy("a").agg(F.min("b").alias("root"))
-        links = (
+        links = stored(
             links.join(least, "a")
             .select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
-            .where("a <> b").distinct().checkpoint()
+            .where("a <> b").distinct(), "components"
         )
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()
         if now == state:

@@ -23,13 +23,20 @@ def labelled_sample(
     ones that are not held out, so the choice is repeatable.  Null labels and
     labels without a document are passed over.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(~held_out())
-    chosen = [
-        known.where(F.col("label") == value)
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(size)
-        for value, size in enumerate(sizes)
-    ]
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(
+        ~held_out() & F.col("label").isin(0, 1)
+    )
+    totals = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+
+    def first(value: int, size: int) -> DataFrame:
+        rows = known.where(F.col("label") == value)
+        # Twice as many as needed are within this bound, so few meet in the task that picks them.
+        bound = 2 * (size + 100) / max(totals.get(value, 0), 1)
+        if bound < 1:
+            rows = rows.where(F.xxhash64("doc_id") < int(bound * 2**64) - 2**63)
+        return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+
+    chosen = [first(value, size) for value, size in enumerate(sizes)]
     # At most sum(sizes) pairs of an id and a label are broadcast.
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
         F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id"

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrank.llm.components import connected_components
-from skyrank.llm.tables import read_table, stored
+from skyrank.llm.tables import finished, read_table, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -263,7 +263,20 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     few at first and more each time, until all have been.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    known = rows.where("id is not null")
+    classes = finished(docs.sparkSession, lambda: _classes(rows.where("id is not null")), "classes")
+    return classes.select(
+        F.col("id").alias(doc_id), "class_id", "class_size",
+        (F.col("id") == F.col("class_id")).alias("kept"),
+    ).unionByName(
+        rows.where("id is null").select(
+            F.col("id").alias(doc_id), F.lit(None).cast("long").alias("class_id"),
+            F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"),
+        )
+    )
+
+
+def _classes(known: DataFrame) -> DataFrame:
+    """``id``, ``class_id`` and ``class_size`` of all rows of ``known``, which has ``id, text``."""
     sketched = stored(_sketched(known), "sketches")
     firsts = sketched.groupBy("same").agg(
         F.min("id").alias("first"), F.any_value("sketches").alias("sketches")
@@ -314,15 +327,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     )
     members = sketched.select("id", "same").join(classes, "same").select("id", "class_id")
     sizes = members.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return members.join(sizes, "class_id").select(
-        F.col("id").alias(doc_id), "class_id", "class_size",
-        (F.col("id") == F.col("class_id")).alias("kept"),
-    ).unionByName(
-        rows.where("id is null").select(
-            F.col("id").alias(doc_id), F.lit(None).cast("long").alias("class_id"),
-            F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"),
-        )
-    )
+    return members.join(sizes, "class_id").select("id", "class_id", "class_size")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

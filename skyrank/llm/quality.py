@@ -73,7 +73,10 @@ class NeighbourVote:
 
     @classmethod
     def fit(cls, terms: np.ndarray, labels: np.ndarray) -> NeighbourVote:
-        """Needs at least one row; with one label only, every score is that label."""
+        """With one label only, every score is that label; with no rows it is 0.5."""
+        if not len(terms):
+            none = np.zeros((0, RANK), np.float32)
+            return cls(np.zeros((TERMS, RANK), np.float32), none, none[:, 0])
         idf = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))) + 1
         idf = idf.astype(np.float32)[:, None]
         projection = idf * _main_axes(terms, idf)
@@ -81,6 +84,8 @@ class NeighbourVote:
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """Share of label 1 among the nearest labelled texts, weighted by similarity."""
+        if not len(self.vectors):
+            return np.full(len(terms), 0.5)
         cosines = _unit(terms @ self.projection) @ self.vectors.T
         k = min(NEIGHBOURS, cosines.shape[1])
         nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
@@ -116,8 +121,6 @@ def fit_quality(sample: DataFrame) -> NeighbourVote:
             )
 
     rows = sample.mapInArrow(terms, "terms binary, label int").toArrow()
-    if not rows.num_rows:
-        raise ValueError("no labelled texts to learn quality from")
     matrix = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.float32).reshape(-1, TERMS)
     labels = rows["label"].to_numpy()
     # The same order whatever the order of tasks, so that equal runs give equal scores.
@@ -128,7 +131,8 @@ def fit_quality(sample: DataFrame) -> NeighbourVote:
 def score_quality(docs: DataFrame, model: NeighbourVote, text: str = "text") -> DataFrame:
     """``docs`` with ``score`` from 0 to 1, higher for better text; replaces a column of that name.
 
-    Whole texts are scored.  Null counts as empty, and empty texts are scored as well.
+    Whole texts are scored, equal texts alike.  Null counts as empty, and empty texts are
+    scored as well.  Of equally near labelled texts any may vote.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.drop("score")

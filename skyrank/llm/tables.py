@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyrank.session import work_folder
@@ -25,6 +28,15 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: Folders of the tables stored since the innermost ``finished`` began, if one has.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
+
+
+def _note(folder: str) -> None:
+    if _on_the_way.get() is not None:
+        _on_the_way.get().append(folder)
+
+
 def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back.
 
@@ -33,6 +45,7 @@ def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     of ``partition_by`` read only its files.
     """
     spark, path = df.sparkSession, work_folder(df.sparkSession, purpose)
+    _note(path)
     before = spark.conf.get(CLEAN_UP, None)
     spark.conf.set(CLEAN_UP, "true")
     try:
@@ -40,3 +53,18 @@ def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     finally:
         spark.conf.unset(CLEAN_UP) if before is None else spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def finished(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """The table that ``build`` returns, stored; the tables that it stored on the way are deleted."""
+    outer = _on_the_way.set([])
+    try:
+        result = stored(build(), purpose)
+        *made, kept = _on_the_way.get()
+    finally:
+        _on_the_way.reset(outer)
+    _note(kept)
+    for folder in made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return result

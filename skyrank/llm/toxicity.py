@@ -149,7 +149,7 @@ class ToxicWords:
             if size > CHUNK:
                 out.append(self._values(group))
                 group, size = [], 0
-        return np.concatenate([*out, self._values(group)]) if group else np.concatenate(out)
+        return np.concatenate([*out, self._values(group)])
 
     def _values(self, texts: list[str]) -> np.ndarray:
         codes, starts = letters_of(texts)
@@ -200,7 +200,7 @@ def _calibrate(model: ToxicWords, values: np.ndarray, labels: np.ndarray) -> Tox
 def fit_toxicity(sample: DataFrame) -> ToxicWords:
     """Fit on a bounded sample of texts with columns ``text`` and ``label``.
 
-    Every sentence bears the label of its text.
+    Every sentence bears the label of its text.  With nothing to learn from, no text is toxic.
     """
 
     def sentence_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +225,7 @@ def fit_toxicity(sample: DataFrame) -> ToxicWords:
         .toPandas()
     )
     if counts.empty:
-        raise ValueError("no labelled sentences to learn toxicity from")
+        return ToxicWords(np.zeros(1 << (3 * LETTER_BITS), np.float32), 0.0, -30.0)
     model = ToxicWords.fit(
         counts["word"].tolist(), counts["toxic"].to_numpy(), counts["clean"].to_numpy()
     )
@@ -244,7 +244,8 @@ def fit_toxicity(sample: DataFrame) -> ToxicWords:
 def score_toxicity(docs: DataFrame, model: ToxicWords, text: str = "text") -> DataFrame:
     """``docs`` with ``score``, the chance that a text is toxic; replaces a column of that name.
 
-    Whole texts are scored.  Null counts as empty; a text without words scores near 0.
+    Whole texts are scored, equal texts alike.  Null counts as empty; a text without words
+    scores near 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.drop("score")
