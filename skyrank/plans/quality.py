@@ -16,8 +16,10 @@ from skyrank.operators.arrival import late_rows
 from skyrank.operators.delivery import repeated_keys
 from skyrank.operators.indexing import with_row_index
 from skyrank.plans.routes import ROUTE_LINES, VALID_ROUTES_SQL
+from skyrank.operators.asof import join_as_of
+from skyrank.sources.avro_schema import avro_schema_fields
 from skyrank.sources.route_csv import field_count, parse_route_line
-from skyrank.sources.tables import feed_lines, route_lines
+from skyrank.sources.tables import feed_lines, route_lines, route_schemas
 
 
 def redelivered_lines(raw: DataFrame) -> DataFrame:
@@ -57,6 +59,34 @@ def hourly_route_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def feed_layout_check(lines: DataFrame, schemas: DataFrame) -> DataFrame:
+    """How many lines of each feed file fit the record layout in force when the file arrived.
+
+    That layout is the latest accepted schema registered by then, whatever its
+    subject.  Files from before any have null ``schema_id``, ``fields`` and
+    ``fitting_lines``.
+    """
+    layouts = (
+        avro_schema_fields(schemas).where("accepted").groupBy("schema_id")
+        .agg(F.count("*").cast("int").alias("fields"))
+        .join(schemas.select("schema_id", "registered_at"), "schema_id")
+    )
+    widths = lines.groupBy(
+        "feed_file", F.when(F.col("line") != "", field_count("line")).alias("width")
+    ).agg(F.count("*").alias("n"), F.min("received_at").alias("received_at"))
+    width = F.struct("width", "n")
+    files = widths.groupBy("feed_file").agg(
+        F.min("received_at").alias("received_at"), F.collect_list(width).alias("widths")
+    )
+    total = lambda rows: F.aggregate(rows, F.lit(0).cast("long"), lambda sum_, row: sum_ + row["n"])
+    fitting = F.filter("widths", lambda row: row["width"] == F.col("layout.fields"))
+    return join_as_of(files, layouts, "received_at", "registered_at", "schema_id", "layout").select(
+        "feed_file", "layout.schema_id", "layout.fields",
+        total(F.filter("widths", lambda row: row["width"].isNotNull())).alias("lines"),
+        F.when(F.col("layout").isNotNull(), total(fitting)).alias("fitting_lines"),
+    )
+
+
 def feed_file_quality(lines: DataFrame) -> DataFrame:
     """Per feed file: lines, blank, short and long lines, and invalid and valid lines.
 
@@ -97,6 +127,10 @@ def run_hourly_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_route_counts(route_lines(spark, folder))
 
 
+def run_feed_layout_check(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_layout_check(feed_lines(spark, folder), route_schemas(spark, folder))
+
+
 def run_feed_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     return feed_file_quality(feed_lines(spark, folder))
 

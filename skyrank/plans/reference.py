@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrank.operators.ranking import count_by, top_n
-from skyrank.plans.routes import VALID_ROUTES_SQL, valid_routes
+from skyrank.plans.routes import ROUTE_LINES, VALID_ROUTES_SQL, route_columns, valid_routes
 from skyrank.sources.tables import airlines, airports, route_lines
 
 
@@ -130,6 +130,45 @@ def airport_code_collisions(airports_df: DataFrame) -> DataFrame:
     )
 
 
+def resolved_route_airports(raw: DataFrame, airports_df: DataFrame) -> DataFrame:
+    """The one airport at each end of every record, valid or not, and what it was found by.
+
+    An end's code and id may contradict each other.  The airport that both fit
+    comes first (``both``), then the lowest id that the code fits (``code``), then
+    the one with the id (``id``), else none (``none``).  Each different pair of
+    code and id is looked up once.
+    """
+    columns = route_columns(ROUTE_LINES)
+    end = lambda name: F.struct(columns[f"{name}_code"].alias("code"), columns[f"{name}_id"].alias("id"))
+    ends = raw.select(
+        "record_id", end("source").alias("source"), end("destination").alias("destination")
+    ).dropDuplicates(["record_id"])
+    pairs = ends.select(F.explode(F.array("source", "destination")).alias("end")).distinct()
+    codes = airport_codes(airports_df)
+    fits = lambda *on: [F.col(f"end.{a}") == F.col(b) for a, b in on]
+    both = codes.select(F.col("code").alias("both_code"), F.col("airport_id").alias("both_id")).distinct()
+    by_code = codes.groupBy(F.col("code").alias("own_code")).agg(F.min("airport_id").alias("code_id"))
+    by_id = airports_df.select(F.col("airport_id").alias("own_id")).distinct()
+    found = (
+        pairs.join(both, fits(("code", "both_code"), ("id", "both_id")), "left")
+        .join(by_code, fits(("code", "own_code")), "left").join(by_id, fits(("id", "own_id")), "left")
+        .select(
+            "end", F.coalesce("both_id", "code_id", "own_id").alias("id"),
+            F.when(F.col("both_id").isNotNull(), "both").when(F.col("code_id").isNotNull(), "code")
+            .when(F.col("own_id").isNotNull(), "id").otherwise("none").alias("basis"),
+        )
+    )
+    for name in ("source", "destination"):
+        ends = ends.join(found.select(
+            F.col("end").alias("_end"), F.col("id").alias(f"{name}_id"), F.col("basis").alias(f"{name}_basis")
+        ), F.col(name).eqNullSafe(F.col("_end"))).drop("_end")
+    return ends.select("record_id", "source_id", "source_basis", "destination_id", "destination_basis")
+
+
+def run_resolved_route_airports(spark: SparkSession, folder: str) -> DataFrame:
+    return resolved_route_airports(route_lines(spark, folder), airports(spark, folder))
+
+
 def run_top_source_countries(spark: SparkSession, folder: str) -> DataFrame:
     return top_source_countries(route_lines(spark, folder), airports(spark, folder))
 
@@ -210,3 +249,24 @@ AIRPORT_CODE_COLLISIONS_SQL = """
 SELECT iata, list_sort(list(airport_id)) AS airport_ids, count(*) AS airports
 FROM airports WHERE iata IS NOT NULL GROUP BY iata HAVING count(*) >= 2
 """
+
+RESOLVED_ROUTE_AIRPORTS_SQL = VALID_ROUTES_SQL + """
+, codes AS (
+  SELECT iata AS code, airport_id AS id FROM airports UNION SELECT icao, airport_id FROM airports
+),
+lowest AS (SELECT code, min(id) AS id FROM codes GROUP BY code),
+ends AS (
+  SELECT DISTINCT record_id, 's' AS side, n_source_code AS code, n_source_id AS id FROM raw
+  UNION SELECT record_id, 'd', n_destination_code, n_destination_id FROM raw
+),
+found AS (
+  SELECT record_id, side, coalesce(b.id, l.id, a.airport_id) AS id,
+    CASE WHEN b.id IS NOT NULL THEN 'both' WHEN l.id IS NOT NULL THEN 'code'
+      WHEN a.airport_id IS NOT NULL THEN 'id' ELSE 'none' END AS basis
+  FROM ends e LEFT JOIN codes b ON b.code = e.code AND b.id = e.id
+  LEFT JOIN lowest l ON l.code = e.code LEFT JOIN airports a ON a.airport_id = e.id
+)
+SELECT s.record_id, s.id AS source_id, s.basis AS source_basis, d.id AS destination_id,
+  d.basis AS destination_basis
+FROM found s JOIN found d ON s.record_id = d.record_id AND s.side = 's' AND d.side = 'd'
+"""
