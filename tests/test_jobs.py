@@ -6,14 +6,16 @@ import datetime as dt
 import glob
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyrank.plans.batch import batch_top_source_airports, export_routes_csv, flat_routes
-from skyrank.sources.tables import route_lines
-from skyrank.streaming import jobs
+from skyrank.plans.rankings import run_top_source_airports
+from skyrank.sources.tables import route_lines, route_lines_stream
+from skyrank.streaming import jobs, replay
 from skyrank.streaming.runner import run_available, run_batches
 from skyrank.streaming.windowed_top import windowed_top_n, write_top_n_per_micro_batch
 from tests.conftest import data_dir, duck_rows, normalized_rows
@@ -165,6 +167,47 @@ def test_table_replay_resumes_without_gaps_or_repeats(spark):
     assert mismatched.count() == 0
 
 
+def test_a_paced_replay_keeps_to_its_rate(spark):
+    rate, batch = 200, 100
+    raw = route_lines(spark, data_dir("sf0.001"))
+    work = tempfile.mkdtemp(prefix="skyrank-paced-")
+    began = time.monotonic()
+    query = jobs.table_replay(spark, raw, f"{work}/out", f"{work}/ckpt", rate=rate, rows_per_batch=batch)
+    run_batches(query, 7)
+    # The first micro-batch is released at once, each other one not before its time.
+    seconds = time.monotonic() - began
+    released = spark.read.parquet(f"{work}/out").count()
+    assert 8 * batch <= released <= batch + rate * seconds
+    assert released < raw.count()
+
+
+def test_ranges_are_released_at_rising_file_times(spark):
+    raw = route_lines(spark, data_dir("sf0.001"))
+    work = tempfile.mkdtemp(prefix="skyrank-ranges-")
+    jobs.table_replay(spark, raw, f"{work}/out", f"{work}/ckpt", rows_per_batch=400, bounded=True)
+    files = glob.glob(f"{work}/out/batch_id=*/part-*")
+    number = lambda file: int(file.split("batch_id=")[1].split("/")[0])
+    times = [os.stat(file).st_mtime_ns // 1_000_000 for file in sorted(files, key=number)]
+    assert len(times) > 5 and times == sorted(set(times))
+    # Storage that keeps whole seconds: the next file has to wait for another second.
+    whole = int(time.time())
+    os.utime(files[0], (whole, whole))
+    replay._wait_for_later_time(spark, files[0])
+    assert time.time() >= whole + 1
+
+
+def test_only_the_latest_rankings_stay(spark):
+    work = tempfile.mkdtemp(prefix="skyrank-running-")
+    raw = route_lines(spark, data_dir("sf0.001"))
+    raw.repartition(5).write.parquet(f"{work}/in")
+    stream = route_lines_stream(spark, f"{work}/in", max_files_per_trigger=1)
+    jobs.running_top_source_airports(spark, stream, f"{work}/out", f"{work}/ckpt", bounded=True)
+    assert len(glob.glob(f"{work}/out/batch_id=*")) == 2
+    expected = run_top_source_airports(spark, data_dir("sf0.001")).select("airportCode", "count").collect()
+    found = jobs.latest_ranking(spark, f"{work}/out").orderBy("place").select("airportCode", "count")
+    assert found.collect() == expected
+
+
 REPLAY_TOP_SQL = """
 WITH numbered AS (
   SELECT record_id, upper(trim(source_airport, ' ')) AS code,

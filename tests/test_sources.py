@@ -231,9 +231,9 @@ def test_scan_with_registry_schema(spark):
             '{"name": "km", "type": "double"}]}')
     fields = avro_schema_fields(spark.createDataFrame([(1, text)], "schema_id int, avsc string"))
     schema = struct_type_of(fields, 1)
-    folder = write_file(["AB,3000000000,true,12.5", "CD,x,maybe", ' "E,F" ,-7,\\N,1e3'])
+    folder = write_file(["AB,3000000000,true,12.5", "CD,x,maybe", ' "E,F" ,-7,\\N,1e3', "  ", ""])
     rows = sorted(tuple(r) for r in read_csv_with_schema(spark, folder, schema).collect())
-    assert rows == [(" \"E", None, None, None), ("AB", 3000000000, True, 12.5),
+    assert rows == [("  ", None, None, None), (" \"E", None, None, None), ("AB", 3000000000, True, 12.5),
                     ("CD", None, None, None)]
 
 
