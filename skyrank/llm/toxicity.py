@@ -6,7 +6,8 @@ common.  A triple may span up to five places, and each skipped place lowers its
 weight.  The machine learns from the words of labelled sentences, compared with
 a few landmark words.  Since the triples are finitely many, the landmarks'
 weights fold into one table of triples, and a text is scored by looking up its
-triples.  A text is as toxic as its most toxic word.
+triples.  The two most toxic words of a text decide how toxic it is: most insults
+do not come alone, and a single odd word of a clean text may look like one.
 """
 
 from __future__ import annotations
@@ -24,12 +25,15 @@ from pyspark.sql import functions as F
 from skyrank.llm.labels import held_out, labelled_sample
 from skyrank.llm.tables import read_table
 
-#: Most labelled texts to learn from, clean and toxic; and most of their words.
+#: Most labelled texts to learn from, clean and toxic; and most of their words, those in most
+#: sentences first.  Nearly all others occur once.
 SAMPLE = (6000, 2000)
 TRAINING_WORDS = 20_000
-LANDMARKS = 256
+LANDMARKS = 512
 THRESHOLD = 0.5
 GAP_DECAY = 0.6
+#: Value of a word that a text does not have.
+NO_WORD = -3.0
 #: Places of the second and third letter after the first.
 TRIPLES = [(j, k) for k in range(2, 5) for j in range(1, k)]
 LETTER_BITS = 6
@@ -113,10 +117,10 @@ def letters_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicWords:
-    """The folded kernel machine, and the slope and offset that turn its value into a chance."""
+    """The folded kernel machine, and what turns the values of a text's top words into a chance."""
 
     table: np.ndarray
-    slope: float = 1.0
+    slopes: tuple[float, float] = (1.0, 0.0)
     offset: float = 0.0
 
     @classmethod
@@ -138,10 +142,13 @@ class ToxicWords:
         weights = _svm(kernel @ root, toxic.astype(float), clean.astype(float))
         per_landmark = root @ weights[:-1]
         table = sum(w * table_of(i) for w, i in zip(per_landmark, landmarks)).astype(np.float32)
-        return cls(table, 1.0, float(weights[-1]))
+        return cls(table)
 
     def values(self, texts: pa.Array) -> np.ndarray:
-        """Value of the most toxic word of each text; the lowest value there is without words."""
+        """Values of the two most toxic words of each text.
+
+        A word said twice counts twice, and so does the only word of a text.
+        """
         out, group, size = [], [], 0
         for text in plain_texts(texts).to_pylist():
             group.append(text)
@@ -154,12 +161,18 @@ class ToxicWords:
     def _values(self, texts: list[str]) -> np.ndarray:
         codes, starts = letters_of(texts)
         words, values = word_values(codes, self.table)
-        out = np.full(len(texts), -10.0)
-        np.maximum.at(out, np.searchsorted(starts, words, side="right") - 1, values)
+        owners = np.searchsorted(starts, words, side="right") - 1
+        out = np.full((len(texts), 2), NO_WORD)
+        np.maximum.at(out[:, 0], owners, values)
+        top = np.flatnonzero(values >= out[owners, 0])
+        first = top[np.diff(owners[top], prepend=-1) > 0]
+        np.maximum.at(out[:, 1], np.delete(owners, first), np.delete(values, first))
+        alone = np.bincount(owners, minlength=len(texts)) == 1
+        out[alone, 1] = out[alone, 0]
         return out
 
     def chances(self, texts: pa.Array) -> np.ndarray:
-        power = np.clip(self.slope * self.values(texts) + self.offset, -30, 30)
+        power = np.clip(self.values(texts) @ np.array(self.slopes) + self.offset, -30, 30)
         return 1 / (1 + np.exp(-power))
 
 
@@ -167,11 +180,11 @@ def _svm(x: np.ndarray, positive: np.ndarray, negative: np.ndarray) -> np.ndarra
     """Linear machine with squared hinge loss by Newton steps; each row may bear both labels.
 
     Sentences of toxic texts are mostly harmless, so words found on both sides
-    must count as harmless: each side is scaled to one sum, the clean one to four.
+    must count as harmless: each side is scaled to one sum, the clean one to half as much again.
     """
     x = np.hstack([x, np.ones((len(x), 1))])
     positive = positive / max(positive.sum(), 1) * len(x)
-    negative = 4 * negative / max(negative.sum(), 1) * len(x)
+    negative = 1.5 * negative / max(negative.sum(), 1) * len(x)
     weights = np.zeros(x.shape[1])
     weights[-1] = -1
     ridge = 1e-2 * np.eye(x.shape[1])
@@ -186,15 +199,15 @@ def _svm(x: np.ndarray, positive: np.ndarray, negative: np.ndarray) -> np.ndarra
 
 
 def _calibrate(model: ToxicWords, values: np.ndarray, labels: np.ndarray) -> ToxicWords:
-    """Logistic regression of the label on a text's value, by Newton steps."""
-    x = np.stack([values, np.ones(len(values))], axis=1)
-    weights = np.array([1.0, 0.0])
+    """Logistic regression of the label on a text's values, by Newton steps."""
+    x = np.hstack([values, np.ones((len(values), 1))])
+    weights = np.array([*model.slopes, model.offset])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (labels - chance) - 0.1 * weights
-        bend = (x * (chance * (1 - chance))[:, None]).T @ x + 0.1 * np.eye(2)
+        bend = (x * (chance * (1 - chance))[:, None]).T @ x + 0.1 * np.eye(3)
         weights = weights + np.clip(np.linalg.solve(bend, slope), -2, 2)
-    return ToxicWords(model.table, float(weights[0]), float(weights[1]))
+    return ToxicWords(model.table, tuple(weights[:2].tolist()), float(weights[2]))
 
 
 def fit_toxicity(sample: DataFrame) -> ToxicWords:
@@ -225,7 +238,7 @@ def fit_toxicity(sample: DataFrame) -> ToxicWords:
         .toPandas()
     )
     if counts.empty:
-        return ToxicWords(np.zeros(1 << (3 * LETTER_BITS), np.float32), 0.0, -30.0)
+        return ToxicWords(np.zeros(1 << (3 * LETTER_BITS), np.float32), (0.0, 0.0), -30.0)
     model = ToxicWords.fit(
         counts["word"].tolist(), counts["toxic"].to_numpy(), counts["clean"].to_numpy()
     )
@@ -233,12 +246,12 @@ def fit_toxicity(sample: DataFrame) -> ToxicWords:
     def text_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(model.values(batch["text"]).astype(float)), batch["label"]],
-                ["value", "label"],
+                [*map(pa.array, model.values(batch["text"]).T.copy()), batch["label"]],
+                ["first", "second", "label"],
             )
 
-    rows = sample.mapInArrow(text_values, "value double, label int").toPandas()
-    return _calibrate(model, rows["value"].to_numpy(), rows["label"].to_numpy())
+    rows = sample.mapInArrow(text_values, "first double, second double, label int").toPandas()
+    return _calibrate(model, rows[["first", "second"]].to_numpy(), rows["label"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicWords, text: str = "text") -> DataFrame:

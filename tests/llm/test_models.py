@@ -25,6 +25,14 @@ def test_held_out_accuracy(spark, run, label, least):
     assert right >= least
 
 
+def test_most_toxic_texts_are_found_and_clean_ones_left_alone(spark):
+    folder = data_dir("sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held = run_toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
+    flagged = dict(held.groupBy("toxic").agg(F.avg("predicted")).where("toxic is not null").collect())
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
+
+
 def test_odd_texts_are_scored(spark):
     # Made up: an insult that is not a word of any language.
     sample = spark.createDataFrame(
