@@ -37,6 +37,24 @@ REMEMBERED_WORDS = 400_000
 #: Rows in an output batch, which bounds the memory of ids and decoded texts.
 ROWS = 512
 
+#: Letters and digits that ``regex`` knows, but not the tables of the ``tokenizers`` library:
+#: those newer than Unicode 16.  A range may take in code points that are neither.
+NEWER = "".join(
+    "-".join(chr(int(end, 16)) for end in part.split("-")) for part in """
+    558 58b-58c 88f c5c cdc 208f 209d-209f a7ce-a7cf a7d2 a7d4 a7dd-a7f1 ab6c-ab6d 107bb-107bf
+    10940-10959 10ec5-10eee 11b0a 11db0-11df1 1246f-1247f 12550-12686 16ea0-16ed3 16ff2-16ff6
+    187f8-187ff 18cd6-18cda 18d09-191d2 1b123-1b128 1b168 1d6a6 1df1f-1df24 1df2b-1dfff
+    1e6c0-1e6ff 2b73a-2b73f 2b81e 2cea2-2cead 323b0-3fc3f
+    """.split()
+)
+#: Capitals newer than Python's tables, with their small letters.
+NEWER_CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5,
+    0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+    **{capital: capital + 0x20 for capital in range(0x10D50, 0x10D66)},
+    **{capital: capital + 0x1B for capital in range(0x16EA0, 0x16EB9)},
+}
+
 #: White space as the vocabulary's normaliser knows it.
 SPACE = r"[\t-\r \x85\xa0  -     　]+"
 
@@ -81,7 +99,9 @@ class Vocabulary:
             p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"]
             if p["type"] == "Split"
         )
-        self.units = regex.compile(split)
+        for kind in (r"\p{L}", r"\p{N}"):
+            split = split.replace(kind, f"[{kind}--[{NEWER}]]")
+        self.units = regex.compile(split, regex.V1)
         self.special_tokens = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")"
         ) if self.special else None
@@ -181,6 +201,7 @@ class Vocabulary:
 
     def encode(self, words: list[str]) -> list[bytes]:
         """Token ids of each word without white space, as 32-bit integers."""
+        words = [w if w.isascii() else w.translate(NEWER_CAPITALS) for w in words]
         # Most words are one unit; only the others are taken apart.
         parts = {w: self.units.findall(w) for w in words if not w.isalpha()}
         distinct = list({w for w in words if w.isalpha()}.union(*parts.values()))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
+from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyrank.llm.bpe import decode, encode, vocabulary_path
+from skyrank.llm.bpe import Vocabulary, decode, encode, normal_words, vocabulary_path
 from skyrank.llm.chat import format_chats, parse_chat
 from skyrank.llm.warc import CHUNK, read_chunks, write_archives
 
@@ -81,4 +82,19 @@ def test_token_ids_match_the_tokenizers_library(spark):
             assert row.ids == ids
             assert row.decoded == known.decode(ids, skip_special_tokens=False)
     assert encode(df.limit(0), vocabulary_path()).count() == 0
-    assert os.path.exists(vocabulary_path())
+
+
+def test_every_code_point_is_split_as_the_tokenizers_library_does():
+    vocabulary = Vocabulary(Path(vocabulary_path()).read_text("utf-8"))
+    known = Tokenizer.from_file(vocabulary_path())
+    # Three neighbours at a time, between letters and digits.
+    texts = [f"a{chr(c)}1{chr(c + 1)}b{chr(c + 2)}" for c in range(0x20, 0x40000, 3)
+             if not 0xD7FD < c < 0xE000]
+    wrong = 0
+    for start in range(0, len(texts), 5000):
+        part = texts[start:start + 5000]
+        ids = iter(vocabulary.encode([word for text in part for word in normal_words(text)]))
+        for text, expected in zip(part, known.encode_batch(part, add_special_tokens=False)):
+            own = b"".join(next(ids) for _ in normal_words(text))
+            wrong += np.frombuffer(own, np.int32).tolist() != expected.ids
+    assert wrong == 0
