@@ -33,6 +33,7 @@ OUTER = (MARGIN + SPAN - 1, LENGTH - MARGIN)
 HALF = LENGTH // 2
 LEFT = (HALF, LENGTH - OUTER[0])
 RIGHT = (MARGIN, HALF)
+#: A trigger's place among those compared with it takes so many bits; longer texts go in parts.
 PLACE_BITS = 24
 BATCH_ROWS = 1 << 18
 
@@ -69,17 +70,22 @@ class Parsed:
         self.up, down = _Powers.upto(self.size + 1)
         terms = _BYTES[np.frombuffer(data, np.uint8)] * down[:self.size]
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
-        places = np.arange(self.size - HASHED + 1)
+        count, part = self.size - LENGTH + 1, 1 << (PLACE_BITS - 1)
+        #: The trigger that leads the string at each place.
+        self.leads = np.concatenate([
+            self._leads(start, min(start + part, count)) for start in range(0, count, part)
+        ])
+
+    def _leads(self, start: int, end: int) -> np.ndarray:
+        """The triggers of the strings that begin from ``start`` to before ``end``."""
+        places = np.arange(start + MARGIN, end + MARGIN + SPAN - 1)
         rolling = self.hashes(places, places + HASHED)
         # The low bits hold the place, falling, so that the last of equal hashes is the smallest.
         mask = (1 << PLACE_BITS) - 1
         keys = (rolling >> np.uint64(PLACE_BITS)) << np.uint64(PLACE_BITS)
-        keys |= (~places & mask).astype(np.uint64)
-        starts = np.arange(self.size - LENGTH + 1)
-        least = _sliding_min(keys[MARGIN:], SPAN)[:len(starts)]
-        place = ~least.astype(np.int64) & mask
-        #: The trigger that leads the string at each place.
-        self.leads = starts + ((place - starts) & mask)
+        keys |= (mask - (places - places[0])).astype(np.uint64)
+        least = _sliding_min(keys, SPAN)
+        return places[0] + mask - (least & np.uint64(mask)).astype(np.int64)
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mix((self.sums[end] - self.sums[start]) * self.up[start])

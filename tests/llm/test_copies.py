@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from skyrank.llm import repeats
 from skyrank.llm.exact_dups import drop_exact_duplicates, exact_duplicates
 from skyrank.llm.near_dups import drop_near_duplicates, near_duplicates
 from skyrank.llm.repeats import LENGTH, remove_repeats
@@ -105,3 +106,13 @@ def test_rows_that_repeat_id_and_text_are_copies(spark):
     rows = [(1, " ".join(words(20, 90)), None)] * 2 + [(2, " ".join(words(21, 90)), None)]
     found = remove_repeats(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted((r.doc_id, len(r.kept)) for r in found) == [(1, 0), (1, 0), (2, len(rows[2][1]))]
+
+
+def test_triggers_do_not_depend_on_where_a_passage_lies(monkeypatch):
+    """Long texts are searched in parts; a passage across their border has the triggers of its copy."""
+    monkeypatch.setattr(repeats, "PLACE_BITS", 10)
+    passage = (" ".join(words(9, 20)) + " again" * 300).encode()
+    alone = repeats.Parsed(passage).leads
+    for before in (1, 400, 511, 777):
+        moved = repeats.Parsed(b"x" * before + passage).leads[before:]
+        assert (moved - before == alone).all()
