@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrank.llm.tables import read_table, stored
+from skyrank.llm.tables import read_table, stored, with_groups
 
 FIRST_BLOCK = 64
 BLOCK_GROWTH = 16
@@ -63,7 +63,7 @@ def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
         F.col("members").alias("group_size"),
         F.lit(True).alias("kept"),
     ).unionByName(
-        copies.join(best, "name").select(
+        with_groups(copies, best, "name").select(
             *columns,
             F.col("best.id").alias("keep_id"),
             F.col("members").alias("group_size"),
@@ -78,7 +78,7 @@ def _split(rows: DataFrame, block) -> DataFrame:
     parts = rows.groupBy("name", "block").agg(
         F.count("*").alias("members"), F.min("uid").alias("part")
     )
-    return rows.join(parts, ["name", "block"]).select(
+    return with_groups(rows.drop("members"), parts, "name", "block").select(
         "row", "uid", "size", F.col("part").alias("name"), "members"
     )
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrank.llm.components import connected_components
-from skyrank.llm.tables import finished, read_table, stored
+from skyrank.llm.tables import finished, read_table, stored, with_groups
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -207,7 +207,7 @@ def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
         ).where("classes > 1")
     )
     return stored(
-        members.join(buckets, "sketch").select(
+        with_groups(members, buckets, "sketch").select(
             "sketch", "first", "root", "n", (F.col("root") == F.col("largest")).alias("main")
         ), "open",
     )
@@ -284,7 +284,7 @@ def _classes(known: DataFrame) -> DataFrame:
     keys = firsts.select("first", F.explode("sketches").alias("sketch"))
     centres = keys.groupBy("sketch").agg(F.min("first").alias("centre"), F.count("*").alias("n"))
     pairs = stored(
-        keys.join(centres.where("n > 1").drop("n"), "sketch").where("first <> centre")
+        with_groups(keys, centres.where("n > 1").drop("n"), "sketch").where("first <> centre")
         .select(F.col("first").alias("a"), F.col("centre").alias("b")).distinct(),
         "pairs",
     )

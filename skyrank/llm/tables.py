@@ -6,6 +6,7 @@ from collections.abc import Callable
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyrank.session import work_folder
 
@@ -55,6 +56,20 @@ def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_groups(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with the columns of their group; ``groups`` has one row for each value of ``keys``.
+
+    Packed into one column, the keys do not fit the partitioning in which the
+    groups were counted.  So both sides are shuffled for the join alone, and
+    adaptive execution can split a hot group among tasks.
+    """
+    packed = F.struct(*keys).alias("group_key")
+    others = lambda df: [c for c in df.columns if c not in keys]
+    return rows.select(packed, *others(rows)).join(
+        groups.select(packed, *others(groups)), "group_key"
+    ).select("group_key.*", *others(rows), *others(groups))
+
+
 def finished(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """The table that ``build`` returns, stored; the tables that it stored on the way are deleted."""
     outer = _on_the_way.set([])
