@@ -1,26 +1,29 @@
 """Remove long byte strings that a corpus holds more than once.
 
-Rolling-hash triggers cut every text into phrases at places that its content
-decides, so equal passages have equal triggers.  Each string of 200 bytes is
-led by one trigger well inside it.  Only triggers with a common neighbourhood
-can lead repeated strings; for them the wider surroundings are compared, and
-string by string only what the surroundings leave open: the ends of passages.
-
-Suffix order is needed only as far as it puts equal strings side by side, so
-strings are grouped by 64-bit hashes, which Spark counts before the shuffle.
-That keeps a passage shared by a third of all texts from meeting in one task.
+The corpus is parsed into phrases at rolling-hash triggers, places that the text
+itself decides, so equal passages have equal phrases.  Each string of 200 bytes
+is led by one trigger well inside it, and a phrase is all that the strings led
+by its trigger cover.  The dictionary holds every phrase once, however often it
+occurs; phrases that occur twice are repeated as a whole.
+
+What else is repeated lies at the ends of passages.  There, dictionary phrases
+with a common core are sorted twice: by the bytes leading up to their trigger,
+and by those that follow.  A string is a piece of each, so the two orders together
+give the order of all strings, in which equal ones are neighbours.  Bytes are
+compared, not hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrank.llm.tables import read_table, stored
+from skyrank.llm.tables import read_table, stored, with_groups
 
 LENGTH = 200
 #: The trigger of a string is the smallest rolling hash among SPAN places from MARGIN on.
@@ -36,6 +39,13 @@ RIGHT = (MARGIN, HALF)
 #: A trigger's place among those compared with it takes so many bits; longer texts go in parts.
 PLACE_BITS = 24
 BATCH_ROWS = 1 << 18
+#: Bytes of a phrase, and how many of them lie before its trigger.
+PHRASE, BEFORE = sum(OUTER), OUTER[0]
+#: Phrases sorted at once, handed on at once, and the most that may have a common core.  Larger
+#: groups are split by longer cores.
+SORTED_ROWS = 1 << 15
+PHRASE_ROWS = 1 << 12
+GROUP = 1 << 15
 
 _ODD = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
@@ -117,12 +127,14 @@ def _long(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _batched(rows: Iterator[list[np.ndarray]], names: list[str]) -> Iterator[pa.RecordBatch]:
+def _batched(
+    rows: Iterator[list[np.ndarray]], names: list[str], most: int = BATCH_ROWS
+) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for columns in rows:
         held.append(columns)
         size += len(columns[0])
-        if size >= BATCH_ROWS:
+        if size >= most:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names)
             held, size = [], 0
     if held:
@@ -153,34 +165,149 @@ def _triggers(texts: DataFrame, whole: bool) -> DataFrame:
     )
 
 
-def _strings(texts: DataFrame) -> DataFrame:
-    """``id, place, hash`` of the strings led by the triggers ``left`` and ``right`` that hold that side."""
+def _phrases(texts: DataFrame) -> DataFrame:
+    """The phrases at the triggers ``left`` and ``right`` of each text, once for each side.
+
+    ``low`` and ``high`` bound how far ahead of the trigger the strings in question
+    begin; ``least`` and ``most`` how far any string of the text can.  Beyond the
+    ends of the text a phrase is filled up with zeros.
+    """
+    names = ["id", "place", "low", "high", "least", "most", "phrase"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
-            for doc, data, left, right in zip(batch["id"].to_pylist(), batch["data"],
-                                              batch["left"].to_pylist(), batch["right"].to_pylist()):
-                text = Parsed(data.as_py())
-                far = text.leads - np.arange(len(text.leads)) >= HALF
-                start = np.flatnonzero(
-                    np.isin(text.leads, left) & far | np.isin(text.leads, right) & ~far
-                )
-                found = _long(text.hashes(start, start + LENGTH))
-                yield [np.full(len(start), doc), start, found]
+            for doc, data, *sides in zip(batch["id"].to_pylist(), batch["data"],
+                                         batch["left"].to_pylist(), batch["right"].to_pylist()):
+                data = data.as_py()
+                padded = memoryview(bytes(BEFORE) + data + bytes(PHRASE))
+                places = np.array(sides[0] + sides[1], np.int64)
+                far = np.arange(len(places)) < len(sides[0])
+                phrases = [padded[at:at + PHRASE].tobytes() for at in places.tolist()]
+                yield [
+                    np.full(len(places), doc), places, np.where(far, HALF, MARGIN),
+                    np.where(far, BEFORE + 1, HALF), places + LENGTH - len(data), places,
+                    np.array(phrases, object),
+                ]
 
     return texts.mapInArrow(
-        lambda batches: _batched(rows(batches), ["id", "place", "hash"]),
-        "id long, place long, hash long",
+        lambda batches: _batched(rows(batches), names, PHRASE_ROWS),
+        ", ".join(f"{n} long" for n in names[:-1]) + ", phrase binary",
+    )
+
+
+def _classes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of equally long byte rows, and how many bytes each shares with the one before it."""
+    if not rows.shape[1]:
+        return np.arange(len(rows)), np.zeros(len(rows), np.int64)
+    rows = np.ascontiguousarray(rows)
+    order = np.argsort(rows.view(f"S{rows.shape[1]}").ravel(), kind="stable")
+    ranked = rows[order]
+    differs = np.ones((len(rows), rows.shape[1] + 1), bool)
+    differs[1:, :-1] = ranked[1:] != ranked[:-1]
+    shared = differs.argmax(axis=1)
+    shared[0] = 0
+    return order, shared
+
+
+def repeated_strings(
+    phrases: np.ndarray, least: np.ndarray, most: np.ndarray, low: int, high: int
+) -> np.ndarray:
+    """Whether the string that begins ``low``, ``low + 1``, ... before ``high`` bytes ahead of each
+    trigger is also in another of the ``phrases``."""
+    middle = BEFORE + LENGTH + 1 - high
+    back, behind = _classes(phrases[:, middle - LENGTH:middle][:, ::-1])
+    ahead, following = _classes(phrases[:, middle:BEFORE + LENGTH - low])
+    out = np.zeros((len(phrases), high - low), bool)
+    before, after = np.empty(len(phrases), np.int64), np.empty(len(phrases), np.int64)
+    for start in range(low, high):
+        before[back] = np.cumsum(behind < LENGTH + 1 - high + start)
+        after[ahead] = np.cumsum(following < high - 1 - start)
+        inside = np.flatnonzero((least <= start) & (start <= most))
+        place = before[inside] * (len(phrases) + 1) + after[inside]
+        order = np.argsort(place)
+        equal = np.diff(place[order]) == 0
+        out[inside[order[1:][equal]], start - low] = True
+        out[inside[order[:-1][equal]], start - low] = True
+    return out
+
+
+def _sorted_spans(phrases: DataFrame) -> DataFrame:
+    """``id, start, end`` of what the phrases share with others of the same ``core``."""
+    names = ["id", "start", "end"]
+
+    def spans(table: pa.Table) -> pa.RecordBatch:
+        column = lambda name: table[name].to_numpy()
+        low, found = column("low"), []
+        text = np.frombuffer(b"".join(table["phrase"].to_pylist()), np.uint8).reshape(-1, PHRASE)
+        for first, last in set(zip(low.tolist(), column("high").tolist())):
+            mine = np.flatnonzero((low == first) & (column("high") == last))
+            again = repeated_strings(
+                text[mine], column("least")[mine], column("most")[mine], first, last
+            )
+            edges = np.diff(again.astype(np.int8), axis=1, prepend=0, append=0)
+            (row, begin), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+            at = column("place")[mine[row]]
+            found.append([column("id")[mine[row]], at - first - end + 1, at - first - begin + LENGTH])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            new = pa.Table.from_batches([batch])
+            held = new if held is None else pa.concat_tables([held, new])
+            if len(held) >= SORTED_ROWS:
+                # The last core may go on in the next batch.
+                cores = held["core"].to_numpy()
+                done = int(np.searchsorted(cores, cores[-1]))
+                if done:
+                    yield spans(held.slice(0, done))
+                    held = held.slice(done)
+        if held is not None and len(held):
+            yield spans(held)
+
+    return phrases.repartition("core").sortWithinPartitions("core").mapInArrow(
+        run, "id long, start long, end long"
     )
 
 
+def _shared_spans(phrases: DataFrame) -> DataFrame:
+    """``id, start, end`` of the strings that different phrases share."""
+    core = F.substring("phrase", BEFORE + 1 - F.col("low"), LENGTH + 1 - F.col("high") + F.col("low"))
+    found = []
+    while True:
+        phrases = stored(
+            phrases.where("least < high and low <= most")
+            .withColumn("core", F.xxhash64("low", "high", core)), "phrases",
+        )
+        sizes = phrases.groupBy("core").count()
+        large = stored(sizes.where(F.col("count") > GROUP).select("core"), "large")
+        found.append(_sorted_spans(
+            phrases.join(sizes.where(F.col("count").between(2, GROUP)).select("core"), "core")
+        ))
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        phrases = phrases.join(large, "core").drop("core")
+        # A core as long as a string is one, and all that have it repeat it.
+        found.append(phrases.where("high - low = 1").select(
+            "id", (F.col("place") - F.col("low")).alias("start"),
+            (F.col("place") - F.col("low") + LENGTH).alias("end"),
+        ))
+        middle = F.expr("(low + high) div 2")
+        halves = F.array(
+            F.struct(F.col("low"), middle.alias("high")), F.struct(middle.alias("low"), F.col("high"))
+        )
+        phrases = phrases.where("high - low > 1").withColumn("half", F.explode(halves)).select(
+            "id", "place", "half.*", "least", "most", "phrase"
+        )
+
+
 def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``id, start, end`` of byte ranges that repeated strings cover; ranges may overlap."""
     texts = docs.select(
         F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").cast("binary").alias("data")
     ).where(f"id is not null and octet_length(data) >= {LENGTH}")
     common = _triggers(texts, False).groupBy("side").count().where("count > 1").drop("count")
-    found = stored(_triggers(texts, True).join(common, "side"), "triggers")
+    found = stored(with_groups(_triggers(texts, True), common, "side"), "triggers")
 
     place = F.struct("id", "place")
     kinds = stored(
@@ -195,16 +322,11 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
         kinds.join(mixed, "side").select("side", "first.*")
         .groupBy("id").agg(on(0).alias("left"), on(1).alias("right"))
     )
-    strings = stored(_strings(texts.join(open_places.hint("merge"), "id")), "strings")
-    again = stored(strings.groupBy("hash").count().where("count > 1").drop("count"), "again")
+    shared = _shared_spans(_phrases(texts.join(open_places.hint("merge"), "id")))
     return equal.select(
         "id", F.greatest(F.col("place") - OUTER[0], F.lit(0)).alias("start"),
         (F.col("place") + OUTER[1]).alias("end"),
-    ).unionByName(
-        strings.join(again, "hash").select(
-            "id", F.col("place").alias("start"), (F.col("place") + LENGTH).alias("end")
-        )
-    )
+    ).unionByName(shared)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from skyrank.llm import repeats
 from skyrank.llm.exact_dups import drop_exact_duplicates, exact_duplicates
 from skyrank.llm.near_dups import drop_near_duplicates, near_duplicates
@@ -81,7 +83,10 @@ def brute_force_removed(texts: dict) -> dict:
     return gone
 
 
-def test_repeated_strings(spark):
+@pytest.mark.parametrize("group", [repeats.GROUP, 2])
+def test_repeated_strings(spark, monkeypatch, group):
+    """Also when more phrases have a common core than are sorted at once."""
+    monkeypatch.setattr(repeats, "GROUP", group)
     passage = " ".join(words(5, 60))
     texts = {i: " ".join(words(10 + i, 40 + i)) for i in range(6)}
     texts[0] += passage
@@ -90,6 +95,9 @@ def test_repeated_strings(spark):
     texts[3] = texts[3] + passage[50:50 + LENGTH] + "é" * 150
     texts[4] = "ab" * 400
     texts[6], texts[7], texts[8] = "x" * LENGTH, "x" * LENGTH, "y" * LENGTH
+    # A form filled in differently each time, with too little in common and with just enough.
+    for i in range(12):
+        texts[20 + i] = f"{i % 3}{i}" * 40 + passage[:190 + i % 4] + f"{i % 5}{i}" * 40
     rows = [*((i, t, "clash") for i, t in texts.items()), (9, None, None), (10, "", None)]
     found = remove_repeats(spark.createDataFrame(rows, DOCS)).collect()
     gone = brute_force_removed({i: t.encode() for i, t in texts.items()})
