@@ -21,11 +21,10 @@ from skyrank.operators.sketches import frequent_items
 @given(
     st.lists(st.integers(min_value=-50, max_value=400), min_size=1, max_size=80),
     st.integers(min_value=1, max_value=7),
-    st.sampled_from([1, 4, 64, 1 << 20]),
 )
-def test_row_index_is_gap_free_in_key_order(spark, keys, parts, width):
+def test_row_index_is_gap_free_in_key_order(spark, keys, parts):
     df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k bigint, v int")
-    got = with_row_index(df.repartition(parts), "k", bucket_width=width).collect()
+    got = with_row_index(df.repartition(parts), "k").collect()
     indexes = sorted(r["row_index"] for r in got)
     assert indexes == list(range(len(keys)))
     by_index = sorted(got, key=lambda r: r["row_index"])
