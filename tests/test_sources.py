@@ -11,8 +11,9 @@ import pytest
 
 from skyrank.plans.quality import feed_file_quality
 from skyrank.sources.avro_schema import avro_schema_fields, struct_type_of
-from skyrank.sources.route_csv import field_count, parse_route_line, read_route_csv
+from skyrank.sources.route_csv import field_count, parse_route_line, read_route_csv, read_route_csv_stream
 from skyrank.sources.tables import feed_lines, route_schemas
+from skyrank.streaming.runner import run_available
 from tests.conftest import data_dir
 
 # Made-up feed lines, one for each way a line can look.
@@ -252,3 +253,21 @@ def test_inferred_scan_keeps_all_fields_after_a_short_first_line(spark):
     rows = {r["sourceAirport"]: tuple(r) for r in df.collect()}
     assert rows["BBB"] == ("XX", 2, "BBB", "4", "CCC", 3000000000, "Y", 0, "E90")
     assert rows["AAA"] == ("XX", 1, "AAA", None, None, None, None, None, None)
+
+
+def test_small_files_share_a_micro_batch(spark):
+    folder = tempfile.mkdtemp(prefix="skyrank-small-files-")
+    # Made-up route lines, one for each of many small files.
+    for number in range(6):
+        with open(f"{folder}/{number}.dat", "w") as file:
+            file.write(f"K7,{number},QAD,501,LUM,502,,0,J41\n")
+    size = os.path.getsize(f"{folder}/0.dat")
+    for files, batches in ((6, 1), (3, 2)):
+        work = tempfile.mkdtemp(prefix="skyrank-batches-")
+        seen = []
+        stream = read_route_csv_stream(spark, folder, max_bytes_per_trigger=files * size)
+        run_available(
+            stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count()))
+            .option("checkpointLocation", work).trigger(availableNow=True).start()
+        )
+        assert seen == [files] * batches
