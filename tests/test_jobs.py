@@ -353,3 +353,15 @@ def test_event_time_windowed_job_drops_late_rows(spark):
         9: [("P", 1), ("Q", 1)], 10: [("P", 3), ("Q", 2)], 11: [("P", 2), ("Q", 1)],
         19: [("R", 1)], 20: [("R", 2)], 21: [("R", 2)], 22: [("R", 1)],
     }
+
+
+def test_batches_taken_at_once_are_ranked_alone(spark):
+    raw = route_lines(spark, data_dir("sf0.001"))
+    results = []
+    for at_once in (1, 3):
+        work = tempfile.mkdtemp(prefix="skyrank-at-once-")
+        jobs.replay_top_per_micro_batch(
+            spark, raw, f"{work}/out", f"{work}/ckpt", bounded=True, batches_at_once=at_once
+        )
+        results.append(normalized_rows(spark.read.parquet(f"{work}/out").drop("micro_batch").collect()))
+    assert results[0] and results[0] == results[1]
