@@ -365,3 +365,7 @@ def test_batches_taken_at_once_are_ranked_alone(spark):
         )
         results.append(normalized_rows(spark.read.parquet(f"{work}/out").drop("micro_batch").collect()))
     assert results[0] and results[0] == results[1]
+
+
+def test_a_long_table_is_replayed_in_few_micro_batches():
+    assert replay.batches_to_finish(44_000_000, jobs.BOUNDED_ROWS_PER_BATCH) < 50
