@@ -10,30 +10,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyrank.operators.spreading import spread, tasks_for
 from skyrank.plans.routes import VALID_ROUTES_SQL, valid_routes
 from skyrank.session import checkpoint_root
 from skyrank.sources.tables import airports, route_lines
 
 EARTH_RADIUS_KM = 6371.0
+#: Parts of a route's records, by record id.
+SHARES = 8
 
 
 def current_routes(raw: DataFrame) -> DataFrame:
     """One row per airline, source and destination with the details of its latest record.
 
     The latest record has the highest event time, then the highest record id;
-    a record without an event time counts as the earliest.
+    a record without an event time counts as the earliest.  Each route is first
+    worked on in ``SHARES`` parts, so that a busy one does not end up in one task.
     """
+    route, tasks = ("airline_code", "source_code", "destination_code"), tasks_for(raw)
     routes = valid_routes(
-        raw, "airline_code", "source_code", "destination_code", "code_share", "stops", "equipment",
-        keep=("record_id", "event_time"),
-    )
+        raw, *route, "code_share", "stops", "equipment", keep=("record_id", "event_time"),
+    ).withColumn("share", F.pmod("record_id", F.lit(SHARES)))
     # Structs compare field by field with null first, which is the order wanted here.
     latest = F.max(F.struct("event_time", "record_id", "code_share", "stops", "equipment"))
-    return routes.groupBy("airline_code", "source_code", "destination_code").agg(
+    shares = spread(routes, tasks, *route, "share").groupBy(*route, "share").agg(
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
         F.count_distinct("record_id").alias("records"),
         latest.alias("latest"),
+    )
+    return spread(shares, tasks, *route).groupBy(*route).agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.sum("records").alias("records"), F.max("latest").alias("latest"),
     ).select(
         F.col("airline_code").alias("airlineCode"),
         F.col("source_code").alias("sourceCode"),

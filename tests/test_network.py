@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from skyrank.operators import spreading
 from skyrank.plans import network
 from skyrank.plans.routes import VALID_ROUTES_SQL
 from skyrank.sources.tables import ROUTE_LINES_DDL, route_lines
@@ -63,3 +64,13 @@ def test_empty_feed_has_no_network(spark):
     raw = spark.createDataFrame([], ROUTE_LINES_DDL)
     assert network.current_routes(raw).count() == 0
     assert network.airport_importance(raw).count() == 0
+
+
+@pytest.mark.parametrize("plan", [network.current_routes])
+def test_large_tables_are_dealt_out_to_more_tasks(spark, monkeypatch, plan):
+    raw = route_lines(spark, data_dir("sf0.001"))
+    expected = spark_rows(plan(raw))
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", raw.count() // 20)
+    spread = plan(raw)
+    assert spread.rdd.getNumPartitions() >= 20
+    assert spark_rows(spread) == expected
