@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyrank.operators.ranking import top_n_per_group
+from skyrank.operators.spreading import spread, tasks_for
 from skyrank.plans.routes import VALID_ROUTES_SQL, valid_routes
 from skyrank.sources.tables import route_lines
 
@@ -33,7 +34,7 @@ def route_history(raw: DataFrame) -> DataFrame:
     """
     route, state = ("airline_code", "source_code", "destination_code"), ("code_share", "stops", "equipment")
     records = valid_routes(raw, *route, *state, keep=("record_id", "event_time")).where("event_time is not null")
-    moments = records.groupBy(*route, "event_time").agg(
+    moments = spread(records, tasks_for(raw), *route).groupBy(*route, "event_time").agg(
         F.max(F.struct("record_id", F.struct(*state).alias("state")))["state"].alias("state")
     )
     in_time = Window.partitionBy(*route).orderBy("event_time")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from skyrank.operators import spreading
-from skyrank.plans import network
+from skyrank.plans import history, network
 from skyrank.plans.routes import VALID_ROUTES_SQL
 from skyrank.sources.tables import ROUTE_LINES_DDL, route_lines
 from tests.conftest import data_dir, duck_rows, spark_rows
@@ -66,7 +66,7 @@ def test_empty_feed_has_no_network(spark):
     assert network.airport_importance(raw).count() == 0
 
 
-@pytest.mark.parametrize("plan", [network.current_routes])
+@pytest.mark.parametrize("plan", [network.current_routes, history.route_history])
 def test_large_tables_are_dealt_out_to_more_tasks(spark, monkeypatch, plan):
     raw = route_lines(spark, data_dir("sf0.001"))
     expected = spark_rows(plan(raw))
