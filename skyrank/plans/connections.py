@@ -11,6 +11,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyrank.operators.indexing import with_row_index
+from skyrank.operators.spreading import spread, tasks_for
 from skyrank.plans.network import EARTH_RADIUS_KM, great_circle_km
 from skyrank.plans.routes import VALID_ROUTES_SQL, valid_routes
 from skyrank.session import checkpoint_root
@@ -87,9 +89,11 @@ def fewest_flights_per_airline(raw: DataFrame) -> DataFrame:
 def airport_trios(raw: DataFrame) -> DataFrame:
     """Neighbours of each airport, trios of connected airports it is in, and its ``clustering``.
 
-    Each connection points from the airport with fewer neighbours to the one with
-    more.  Every trio is then found once, from its least connected airport, and
-    no hub has many connections pointing away from it.
+    Airports are numbered by their neighbours, and each connection points from
+    the lower number to the higher.  Every trio is then found once, from its least
+    connected airport, and no hub has many connections pointing away from it.
+    What two connected airports both point at closes a trio, so lists of numbers
+    meet, one pair for each connection, and not a row for each pair of neighbours.
     """
     checkpoint_root(raw.sparkSession)
     ends = valid_routes(raw, "source_code", "destination_code").distinct().checkpoint()
@@ -97,22 +101,28 @@ def airport_trios(raw: DataFrame) -> DataFrame:
         F.least("source_code", "destination_code").alias("a"),
         F.greatest("source_code", "destination_code").alias("b"),
     ).distinct()
-    degrees = links.select(F.explode(F.array("a", "b")).alias("code")).groupBy("code").agg(
-        F.count("*").alias("neighbours")
-    )
-    rank = lambda name: degrees.select(F.col("code").alias(name), F.struct("neighbours", "code").alias(f"rank_{name}"))
-    ranked = links.join(rank("a"), "a").join(rank("b"), "b")
-    pointed = ranked.select(
-        F.least("rank_a", "rank_b")["code"].alias("low"), F.greatest("rank_a", "rank_b").alias("high")
-    ).checkpoint()
-    other = pointed.withColumnRenamed("high", "top")
-    closing = pointed.select(F.col("low").alias("middle"), F.col("high.code").alias("last"))
-    trios = pointed.join(other, "low").where("high < top").select(
-        "low", F.col("high.code").alias("middle"), F.col("top.code").alias("last")
-    ).join(closing, ["middle", "last"])
-    members = trios.select(F.explode(F.array("low", "middle", "last")).alias("code")).groupBy("code").agg(
-        F.count("*").alias("trios")
-    )
+    degrees = with_row_index(
+        links.select(F.explode(F.array("a", "b")).alias("code")).groupBy("code").agg(
+            F.count("*").alias("neighbours")
+        ), "neighbours", "number",
+    ).withColumn("number", F.col("number").cast("int")).checkpoint()
+    number = lambda name: degrees.select(F.col("code").alias(name), F.col("number").alias(f"number_{name}"))
+    ahead = links.join(number("a"), "a").join(number("b"), "b").groupBy(
+        F.least("number_a", "number_b").alias("low")
+    ).agg(F.sort_array(F.collect_list(F.greatest("number_a", "number_b"))).alias("ahead")).checkpoint()
+    tasks = tasks_for(ahead.select(F.explode("ahead")))
+    pairs = ahead.select("low", "ahead", F.posexplode("ahead").alias("at", "middle")).select(
+        "low", "middle", F.slice("ahead", F.col("at") + 2, F.size("ahead")).alias("others")
+    ).where(F.size("others") > 0)
+    closed = spread(pairs, tasks, "middle").join(
+        spread(ahead.withColumnRenamed("low", "middle"), tasks, "middle").hint("merge"), "middle"
+    ).select("low", "middle", F.array_intersect("others", "ahead").alias("last"))
+    found = F.size("last").cast("long")
+    members = closed.where(F.size("last") > 0).select(F.inline(F.concat(
+        F.array(*(F.struct(F.col(name).alias("number"), found.alias("trios")) for name in ("low", "middle"))),
+        F.transform("last", lambda last: F.struct(last.alias("number"), F.lit(1).cast("long").alias("trios"))),
+    ))).groupBy("number").agg(F.sum("trios").alias("trios")).join(degrees, "number").select("code", "trios")
+    degrees = degrees.drop("number")
     codes = ends.select(F.explode(F.array("source_code", "destination_code")).alias("code")).distinct()
     pairs = F.col("neighbours") * (F.col("neighbours") - 1)
     return codes.join(degrees, "code", "left").join(members, "code", "left").na.fill(
