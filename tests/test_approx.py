@@ -83,3 +83,5 @@ def compare_replays(spark):
     approx = spark.read.parquet(f"{work}/approx").drop("batch_id")
     rows = sorted(map(tuple, approx.collect()))
     assert rows and rows == sorted(map(tuple, exact.collect()))
+    stored = spark.read.parquet(f"{work}/ckpt-a/numbered").schema["sourceAirport"].dataType.names
+    assert stored == ["code"]
