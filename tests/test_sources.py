@@ -10,9 +10,16 @@ import tempfile
 import pytest
 
 from skyrank.plans.quality import feed_file_quality
+from skyrank.plans.routes import ROUTE_FILES, normalize_routes
 from skyrank.sources.avro_schema import avro_schema_fields, struct_type_of
-from skyrank.sources.route_csv import field_count, parse_route_line, read_route_csv, read_route_csv_stream
-from skyrank.sources.tables import feed_lines, route_schemas
+from skyrank.sources.route_csv import (
+    field_count,
+    parse_route_line,
+    read_route_csv,
+    read_route_csv_stream,
+    read_route_text,
+)
+from skyrank.sources.tables import feed_lines, file_stream_reader, route_schemas
 from skyrank.streaming.runner import run_available
 from tests.conftest import data_dir
 
@@ -48,6 +55,18 @@ def test_read_route_csv(spark):
     assert rows["CUT"]["destinationAirport"] is None and rows["CUT"]["stops"] is None
 
 
+def test_a_line_is_parsed_once(spark, tmp_path):
+    (tmp_path / "routes.dat").write_text("K7,12,QAD,501,LUM,502,,0,J41\n")
+    routes = normalize_routes(read_route_text(spark, str(tmp_path)), layout=ROUTE_FILES)
+    assert routes._jdf.queryExecution().executedPlan().toString().count("from_csv") == 1
+
+
+def test_many_files_are_listed_in_few_tasks(spark):
+    file_stream_reader(spark)
+    tasks = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    assert int(tasks) == spark.sparkContext.defaultParallelism
+
+
 def test_only_a_quote_that_opens_a_field_quotes_it(spark):
     lines = spark.createDataFrame([('A"B,"C",1',), ('"A,B",C',), ('A"B,C"D,E',)], "line string")
     assert [r[0] for r in lines.select(field_count("line")).collect()] == [3, 2, 3]
