@@ -16,7 +16,7 @@ from skyrank.plans.batch import batch_top_source_airports, export_routes_csv, fl
 from skyrank.plans.rankings import run_top_source_airports
 from skyrank.sources.tables import route_lines, route_lines_stream
 from skyrank.streaming import jobs, replay
-from skyrank.streaming.runner import run_available, run_batches
+from skyrank.streaming.runner import partitions_for, run_available, run_batches
 from skyrank.streaming.windowed_top import windowed_top_n, write_top_n_per_micro_batch
 from tests.conftest import data_dir, duck_rows, normalized_rows
 from tests.test_fields import raw_rows
@@ -181,6 +181,20 @@ def test_a_paced_replay_keeps_to_its_rate(spark):
     assert released < raw.count()
 
 
+def test_a_replay_stores_only_the_codes_it_ranks(spark):
+    work = tempfile.mkdtemp(prefix="skyrank-codes-")
+    raw = route_lines(spark, data_dir("sf0.001"))
+    table = jobs.numbered_routes(spark, raw, f"{work}/ckpt", quarantine=f"{work}/bad")
+    assert table.select("sourceAirport.*").columns == ["code"]
+    assert sorted(table.columns) == ["block", "record_id", "seq", "sourceAirport"]
+
+
+def test_state_partitions_follow_the_input(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert partitions_for(spark, 0) == partitions_for(spark, 1_000_000) == cores
+    assert partitions_for(spark, 1_000_000 * cores + 1) == cores + 1
+
+
 def test_ranges_are_released_at_rising_file_times(spark):
     raw = route_lines(spark, data_dir("sf0.001"))
     work = tempfile.mkdtemp(prefix="skyrank-ranges-")
