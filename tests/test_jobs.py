@@ -181,6 +181,17 @@ def test_a_paced_replay_keeps_to_its_rate(spark):
     assert released < raw.count()
 
 
+def test_a_large_range_is_copied_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(replay, "BLOCK_ROWS", 200)
+    raw = route_lines(spark, data_dir("sf0.001")).where("line_no <= 500")
+    work = tempfile.mkdtemp(prefix="skyrank-large-")
+    jobs.table_replay(spark, raw, f"{work}/out", f"{work}/ckpt", rows_per_batch=800, bounded=True)
+    assert len(glob.glob(f"{work}/out/batch_id=0/part-*")) > 1
+    found = spark.read.parquet(f"{work}/out").orderBy("seq").select("seq", "record_id").collect()
+    ids = sorted(row["record_id"] for row in raw.select("record_id").collect())
+    assert found == list(enumerate(ids))
+
+
 def test_a_replay_stores_only_the_codes_it_ranks(spark):
     work = tempfile.mkdtemp(prefix="skyrank-codes-")
     raw = route_lines(spark, data_dir("sf0.001"))
